@@ -1,10 +1,11 @@
 """Wall-clock time helpers for ``TIMESTAMP_NTZ`` columns.
 
 Sensor times are zone-less wall-clock values.  Every helper here is built from
-expressions that never consult the session time zone (casts between
-``TIMESTAMP_NTZ`` and ``DATE``, ``timestampdiff``/``timestampadd`` and
-``convert_timezone`` with explicit zones), so results are the same in any
-session.  ``date_trunc``/``date_format`` are avoided on purpose.
+expressions that never consult the session time zone: clock fields
+(``hour``, ``minute``, ``extract(SECOND)``), casts between ``TIMESTAMP_NTZ``
+and ``DATE``, day-time interval arithmetic and ``convert_timezone`` with
+explicit zones.  ``date_trunc``, ``date_format`` and ``timestampdiff`` are
+avoided on purpose: they pass wall-clock values through the session zone.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tanklevel.settings import SENSOR_ZONE
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _c(col: Column | str) -> Column:
@@ -37,26 +37,39 @@ def midnight(day: Column | str) -> Column:
     return _c(day).cast("timestamp_ntz")
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end`` (both wall-clock)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+def micros_of_day(ts: Column | str) -> Column:
+    """Microseconds since midnight of a wall-clock time, from its clock fields."""
+    t = _c(ts)
+    whole = (F.hour(t).cast("bigint") * 3600 + F.minute(t).cast("bigint") * 60) * 1_000_000
+    return whole + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
 
 
-def seconds_since_midnight(ts: Column | str) -> Column:
-    """Seconds (with sub-second fraction) elapsed since the start of the day of ``ts``."""
-    t = _c(ts)
-    return micros_between(midnight(day_of(t)), t).cast("double") / F.lit(1e6)
+def add_micros(ts: Column | str, micros: Column) -> Column:
+    """A wall-clock time moved by a (possibly negative) number of microseconds."""
+    secs = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return _c(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a wall-clock time."""
-    return micros_between(F.expr(_EPOCH_NTZ), _c(ts))
+    t = _c(ts)
+    days = F.date_diff(day_of(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * F.lit(86_400_000_000) + micros_of_day(t)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (both wall-clock)."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
+def seconds_since_midnight(ts: Column | str) -> Column:
+    """Seconds (with sub-second fraction) elapsed since the start of the day of ``ts``."""
+    return micros_of_day(ts).cast("double") / F.lit(1e6)
 
 
 def _truncate(ts: Column | str, unit_micros: int) -> Column:
     t = _c(ts)
-    into_day = micros_between(midnight(day_of(t)), t)
-    return F.timestamp_add("MICROSECOND", -(into_day % F.lit(unit_micros)), t)
+    return add_micros(t, -(micros_of_day(t) % F.lit(unit_micros)))
 
 
 def cut_to_seconds(ts: Column | str) -> Column:
@@ -72,7 +85,7 @@ def cut_to_millis(ts: Column | str) -> Column:
 def format_millis(ts: Column | str) -> Column:
     """Render a wall-clock time as ``yyyy-MM-dd HH:mm:ss.fff``; extra digits are truncated."""
     t = _c(ts)
-    millis = (micros_between(midnight(day_of(t)), t) % F.lit(1_000_000)) / F.lit(1000)
+    millis = (micros_of_day(t) % F.lit(1_000_000)) / F.lit(1000)
     return F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d.%03d",
         F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t),

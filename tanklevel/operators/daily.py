@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tanklevel.functions.calibration import SEGMENT_NAMES, calibrate, round_half_even, segment
-from tanklevel.functions.timecols import day_of, midnight, month_key
+from tanklevel.functions.timecols import add_micros, day_of, midnight, month_key
 from tanklevel.operators.lookup import levels_at
 from tanklevel.operators.series import DAY, ORDER, Running, running_aggregate, with_series_columns
 from tanklevel.operators.smoothing import day_sums, end_of_day_level, smoothed_levels
@@ -79,7 +79,7 @@ def hourly_levels(readings: DataFrame, tau: float = DECAY_SECONDS) -> DataFrame:
     hours = (
         readings.select(KEY, day_of("ts").alias("day")).distinct()
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn("target_ts", F.timestamp_add("HOUR", F.col("hour"), midnight("day")))
+        .withColumn("target_ts", add_micros(midnight("day"), F.col("hour").cast("bigint") * F.lit(3_600_000_000)))
     )
     answered = levels_at(levels, hours, keys=(KEY,))
     return answered.select(KEY, "day", "hour", "fuel_level", "message")
@@ -116,7 +116,7 @@ def reading_gaps(readings: DataFrame, max_gap_seconds: float = 3600.0) -> DataFr
     gaps = prev.where((F.col(ORDER) - F.col("_prev")) > F.lit(int(max_gap_seconds * 1_000_000)))
     return gaps.select(
         KEY, F.col(DAY).alias("day"),
-        F.timestamp_add("MICROSECOND", F.col("_prev"), midnight(DAY)).alias("gap_start"),
+        add_micros(midnight(DAY), F.col("_prev")).alias("gap_start"),
         F.col("ts").alias("gap_end"),
         ((F.col(ORDER) - F.col("_prev")) / F.lit(1e6)).alias("gap_seconds"),
     ).dropDuplicates([KEY, "gap_start"])

@@ -8,8 +8,8 @@ sensor-day holding a large share of all rows would be sorted by a single task.
 Instead each series is cut into fixed sub-day *slices* (``SLICE_SECONDS``):
 
 1. a window partitioned by ``(series, slice)`` computes the running aggregate
-   inside each slice and the slice total;
-2. the slice totals (at most ``86400 / SLICE_SECONDS`` rows per series) are
+   inside each slice;
+2. a map-side-combined aggregation gives each slice's total, and the totals (at most ``86400 / SLICE_SECONDS`` rows per series) are
    combined across earlier slices with a small window partitioned by series;
 3. the per-slice offset is joined back on ``(series, slice)``, the same keys as
    the first window's shuffle, so the large side is not shuffled again.
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tanklevel.functions.timecols import day_of, micros_between, midnight
+from tanklevel.functions.timecols import day_of, micros_of_day
 from tanklevel.settings import SLICE_SECONDS
 
 SERIES = "_series"
@@ -47,7 +47,7 @@ def with_series_columns(
         raise ValueError("slice_seconds must divide a day")
     ts = F.col(ts_col)
     series = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("all"))
-    order = micros_between(midnight(day_of(ts)), ts)
+    order = micros_of_day(ts)
     return (
         df.withColumn(SERIES, series)
         .withColumn(DAY, day_of(ts))
@@ -96,20 +96,17 @@ def running_aggregate(
     order = F.col(ORDER).desc() if descending else F.col(ORDER).asc()
     end = Window.currentRow if inclusive else -1
     in_slice = Window.partitionBy(SERIES, DAY, SLICE).orderBy(order).rangeBetween(Window.unboundedPreceding, end)
-    whole_slice = Window.partitionBy(SERIES, DAY, SLICE)
-    local = df.select(
-        "*",
-        *[_AGG[s.kind](s.value).over(in_slice).alias(f"_loc_{s.name}") for s in specs],
-        *[_AGG[s.kind](s.value).over(whole_slice).alias(f"_tot_{s.name}") for s in specs],
-    )
-    totals = local.groupBy(SERIES, DAY, SLICE).agg(*[F.first(f"_tot_{s.name}").alias(f"_tot_{s.name}") for s in specs])
+    local = df.select("*", *[_AGG[s.kind](s.value).over(in_slice).alias(f"_loc_{s.name}") for s in specs])
+    # Slice totals by a partial (map-side) aggregation of the input: a second
+    # pass over the needed columns, but no second sort.
+    totals = df.groupBy(SERIES, DAY, SLICE).agg(*[_AGG[s.kind](s.value).alias(f"_tot_{s.name}") for s in specs])
     slice_order = F.col(SLICE).desc() if descending else F.col(SLICE).asc()
     earlier_slices = Window.partitionBy(SERIES, DAY).orderBy(slice_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         SERIES, DAY, SLICE,
         *[_AGG[s.kind](f"_tot_{s.name}").over(earlier_slices).alias(f"_off_{s.name}") for s in specs],
     )
-    joined = local.drop(*[f"_tot_{s.name}" for s in specs]).join(offsets, [SERIES, DAY, SLICE], "inner")
+    joined = local.join(offsets, [SERIES, DAY, SLICE], "inner")
     return joined.select(
         *[c for c in joined.columns if not c.startswith(("_loc_", "_off_"))],
         *[_combine(s.kind, F.col(f"_off_{s.name}"), F.col(f"_loc_{s.name}")).alias(s.name) for s in specs],
