@@ -107,3 +107,16 @@ def instant_micros(instant: Column | str) -> Column:
 def hours_between_instants(start: Column, end: Column) -> Column:
     """``end - start`` in hours, counting microseconds."""
     return (instant_micros(end) - instant_micros(start)).cast("double") / F.lit(3_600_000_000.0)
+
+
+def make_wall_time(
+    year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column,
+    micros: Column | None = None,
+) -> Column:
+    """A wall-clock time from integer fields; null when the fields name no real time
+    (month 13, 30 February, hour 24, second 60 and the like)."""
+    fields_ok = (hour.between(0, 23)) & (minute.between(0, 59)) & (second.between(0, 59))
+    base = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"), hour.cast("int"),
+                                    minute.cast("int"), second.cast("decimal(8,6)"))
+    out = F.when(fields_ok, base)
+    return out if micros is None else add_micros(out, micros)
