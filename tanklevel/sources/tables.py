@@ -16,6 +16,12 @@ SCHEMAS: dict[str, str] = {
         "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
         "broker_ts TIMESTAMP, timestamp_type INT"
     ),
+    # Topic records as this library writes them to a message folder: the
+    # topic columns plus optional record headers.
+    "topic_records": (
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+        "broker_ts TIMESTAMP, timestamp_type INT, headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+    ),
     # Spreadsheet exports in the landing folder, and their non-empty cells.
     "workbooks": (
         "file_id BIGINT, source_file STRING, device_id STRING, landed_at TIMESTAMP, "

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tanklevel.settings import READINGS_TOPIC
 from tanklevel.sources.tables import SCHEMAS
 
-MESSAGE_SCHEMA = SCHEMAS["sensor_messages"]
+MESSAGE_SCHEMA = SCHEMAS["topic_records"]
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "broker_ts", "timestamp_type"]
+HEADERS_TYPE = "array<struct<key:string,value:binary>>"
 
 # Producer settings of the historical load: Snappy batches, 5 ms linger, leader acks.
 PRODUCER_OPTIONS = {"kafka.compression.type": "snappy", "kafka.linger.ms": "5", "kafka.acks": "1"}
@@ -48,14 +49,18 @@ class Topic:
 
 
 def publish(messages: DataFrame, topic: Topic) -> None:
-    """Write messages (``key`` BINARY or null, ``value`` STRING or BINARY) to the topic.
+    """Write messages (``key`` BINARY or null, ``value`` STRING or BINARY, optional
+    ``headers``) to the topic.
 
     Each Spark task writes its own share, so publishing scales with the cluster;
     the Kafka sink batches per partition with the producer settings above.
     """
-    out = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    headers = F.col("headers") if "headers" in messages.columns else F.lit(None).cast(HEADERS_TYPE)
+    out = messages.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), headers.alias("headers")
+    )
     if topic.kind == "kafka":
-        writer = out.write.format("kafka").option("kafka.bootstrap.servers", topic.location).option("topic", topic.name)
+        writer = out.write.format("kafka").option("includeHeaders", "true").option("kafka.bootstrap.servers", topic.location).option("topic", topic.name)
         for k, v in {**PRODUCER_OPTIONS, **topic.options}.items():
             writer = writer.option(k, v)
         writer.save()
@@ -66,6 +71,7 @@ def publish(messages: DataFrame, topic: Topic) -> None:
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("broker_ts"),
         F.lit(0).alias("timestamp_type"),
+        "headers",
     )
     records.write.mode("append").parquet(topic.location)
 
@@ -77,16 +83,17 @@ def _file_reader(reader, topic: Topic):
     return reader
 
 
-def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
+def read_topic(spark: SparkSession, topic: Topic, with_headers: bool = False) -> DataFrame:
     """All messages currently on the topic, as a batch."""
+    cols = MESSAGE_COLUMNS + (["headers"] if with_headers else [])
     if topic.kind == "kafka":
         raw = (
             spark.read.format("kafka").option("kafka.bootstrap.servers", topic.location)
             .option("subscribe", topic.name).option("startingOffsets", "earliest").option("endingOffsets", "latest")
-            .load()
+            .option("includeHeaders", "true").load()
         )
-        return _from_kafka(raw)
-    return _file_reader(spark.read, topic).parquet(topic.location).select(*MESSAGE_COLUMNS)
+        return _from_kafka(raw).select(*cols)
+    return _file_reader(spark.read, topic).parquet(topic.location).select(*cols)
 
 
 def subscribe(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
@@ -112,6 +119,7 @@ def _from_kafka(raw: DataFrame) -> DataFrame:
     return raw.select(
         "key", "value", "topic", "partition", "offset",
         F.col("timestamp").alias("broker_ts"), F.col("timestampType").alias("timestamp_type"),
+        *(["headers"] if "headers" in raw.columns else []),
     )
 
 
