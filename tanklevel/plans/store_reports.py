@@ -209,3 +209,206 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("message").isNotNull()).alias("no_data"),
         F.count_if(unknown).alias("unknown_device"),
     )
+
+
+# ------------------------------------------------------------- reference SQL
+#
+# Independent statements of what the jobs above return, written for DuckDB over
+# the same tables (registered as views under their names).  Smoothing is
+# written as the all-pairs definition and lookups as ASOF joins, so they share
+# no plan with the Spark jobs.
+
+# Litres of a raw count along the calibration knots (477,70), (2561,40), (4464,20), (5836,0).
+LITRES_SQL = """CASE WHEN analog_in1 IS NULL THEN NULL
+  WHEN analog_in1 <= 477 THEN 70.0::DOUBLE
+  WHEN analog_in1 <= 2561 THEN 40.0::DOUBLE + 30.0::DOUBLE * (2561 - analog_in1)::DOUBLE / 2084.0::DOUBLE
+  WHEN analog_in1 <= 4464 THEN 20.0::DOUBLE + 20.0::DOUBLE * (4464 - analog_in1)::DOUBLE / 1903.0::DOUBLE
+  WHEN analog_in1 < 5836 THEN 20.0::DOUBLE * (5836 - analog_in1)::DOUBLE / 1372.0::DOUBLE
+  ELSE 0.0::DOUBLE END"""
+
+# Every reading with its litres and its decayed average over the earlier readings of its sensor-day.
+SMOOTHED_READINGS_SQL = f"""WITH r AS (
+  SELECT row_number() OVER () AS rid, device_id, coalesce(device_id, '') AS k, ts, CAST(ts AS DATE) AS day,
+         analog_in1, {LITRES_SQL} AS litres
+  FROM fuel_readings),
+s AS (
+  SELECT a.rid,
+         sum(b.litres * exp(-(epoch_us(a.ts) - epoch_us(b.ts)) / 3600e6))
+           / sum(exp(-(epoch_us(a.ts) - epoch_us(b.ts)) / 3600e6)) AS smoothed
+  FROM r a JOIN r b ON a.k = b.k AND a.day = b.day AND b.ts <= a.ts
+  GROUP BY a.rid)
+SELECT r.device_id, r.ts, r.day, r.analog_in1, r.litres, s.smoothed, round_even(s.smoothed * 100, 0) / 100 AS level
+FROM r JOIN s USING (rid)"""
+
+CALIBRATE_SQL = f"SELECT device_id, ts, analog_in1, {LITRES_SQL} AS litres FROM fuel_readings"
+
+CALENDAR_KEYS_SQL = """SELECT device_id, ts, CAST(ts AS DATE) AS day, CAST(year(ts) * 100 + month(ts) AS INTEGER) AS ym
+FROM fuel_readings"""
+
+LOCALIZE_TIMESTAMPS_SQL = "SELECT device_id, ts, ts AT TIME ZONE 'Asia/Tehran' AS utc_instant FROM fuel_readings"
+
+SMOOTHED_SERIES_SQL = f"""SELECT device_id, ts, day, analog_in1, litres, level FROM ({SMOOTHED_READINGS_SQL})"""
+
+DECAYED_AVERAGE_SQL = f"""SELECT device_id, ts, analog_in1, smoothed FROM ({SMOOTHED_READINGS_SQL})"""
+
+DAILY_LEVEL_SUMMARY_SQL = f"""WITH l AS ({SMOOTHED_READINGS_SQL})
+SELECT device_id, day, count(*) AS readings, arg_min(level, ts) AS first_level, arg_max(level, ts) AS last_level,
+       min(level) AS min_level, max(level) AS max_level,
+       round_even((arg_max(level, ts) - arg_min(level, ts)) * 100, 0) / 100 AS change
+FROM l GROUP BY device_id, day"""
+
+# End-of-day level: the level at each sensor-day's last reading.
+END_OF_DAY_SQL = f"""WITH l AS ({SMOOTHED_READINGS_SQL})
+SELECT device_id, day, count(*) AS readings, max(ts) AS last_ts, arg_max(level, ts) AS level
+FROM l GROUP BY device_id, day"""
+
+MONTHLY_LEVEL_SUMMARY_SQL = f"""WITH e AS ({END_OF_DAY_SQL})
+SELECT device_id, CAST(year(day) * 100 + month(day) AS INTEGER) AS ym, count(*) AS days,
+       CAST(sum(readings) AS BIGINT) AS readings, avg(level) AS mean_eod, min(level) AS min_eod, max(level) AS max_eod
+FROM e GROUP BY ALL"""
+
+EARLIEST_READING_SQL = f"""WITH r AS (SELECT device_id, coalesce(device_id, '') AS k, ts, CAST(ts AS DATE) AS day,
+                  {LITRES_SQL} AS litres FROM fuel_readings),
+f AS (SELECT k, day, min(ts) AS first_ts FROM r GROUP BY k, day)
+SELECT any_value(r.device_id) AS device_id, f.day, f.first_ts,
+       round_even(avg(r.litres) * 100, 0) / 100 AS level, count(*) AS readings_at_first
+FROM f JOIN r ON r.k = f.k AND r.day = f.day AND r.ts = f.first_ts
+GROUP BY f.k, f.day, f.first_ts"""
+
+FLEET_LATEST_LEVEL_SQL = f"""WITH l AS ({SMOOTHED_READINGS_SQL}),
+last AS (SELECT device_id, max(ts) AS last_ts FROM fuel_readings GROUP BY device_id)
+SELECT last.device_id, d.vehicle_code, last.last_ts,
+       (SELECT any_value(l.level) FROM l WHERE l.device_id IS NOT DISTINCT FROM last.device_id AND l.ts = last.last_ts) AS level
+FROM last LEFT JOIN tank_devices d ON d.device_id = last.device_id"""
+
+CALIBRATION_PROFILE_SQL = """SELECT device_id, count(*) AS rows,
+  count(*) FILTER (WHERE analog_in1 <= 477) AS "full",
+  count(*) FILTER (WHERE analog_in1 BETWEEN 478 AND 2561) AS upper,
+  count(*) FILTER (WHERE analog_in1 BETWEEN 2562 AND 4464) AS middle,
+  count(*) FILTER (WHERE analog_in1 BETWEEN 4465 AND 5835) AS lower,
+  count(*) FILTER (WHERE analog_in1 >= 5836) AS empty
+FROM fuel_readings GROUP BY device_id"""
+
+# Distinct reading times of each sensor-day with the previous distinct time.
+_DISTINCT_TIMES_SQL = """SELECT device_id, day, ts, lag(ts) OVER (PARTITION BY device_id, day ORDER BY ts) AS prev_ts, n
+FROM (SELECT device_id, CAST(ts AS DATE) AS day, ts, count(*) AS n FROM fuel_readings GROUP BY ALL)"""
+
+READING_GAPS_SQL = f"""SELECT device_id, day, prev_ts AS gap_start, ts AS gap_end,
+       (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS gap_seconds
+FROM ({_DISTINCT_TIMES_SQL}) WHERE epoch_us(ts) - epoch_us(prev_ts) > 3600e6"""
+
+SAMPLING_INTERVALS_SQL = f"""SELECT device_id, day, CAST(sum(n) AS BIGINT) AS readings, count(prev_ts) AS intervals,
+       quantile_cont((epoch_us(ts) - epoch_us(prev_ts)) / 1e6, 0.5) AS median_seconds,
+       max((epoch_us(ts) - epoch_us(prev_ts)) / 1e6) AS max_seconds
+FROM ({_DISTINCT_TIMES_SQL}) GROUP BY device_id, day HAVING count(prev_ts) >= 1"""
+
+FLATLINE_DAYS_SQL = """SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS readings, min(analog_in1) AS analog_in1
+FROM fuel_readings GROUP BY ALL HAVING count(*) >= 10 AND min(analog_in1) = max(analog_in1)"""
+
+DUPLICATE_READINGS_SQL = """SELECT device_id, ts, analog_in1, count(*) AS copies, count(DISTINCT load_id) AS loads,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM fuel_readings GROUP BY device_id, ts, analog_in1 HAVING count(*) > 1"""
+
+STORE_MONTH_STATS_SQL = """SELECT device_id, ym, count(*) AS rows, count(DISTINCT load_id) AS loads,
+       count(DISTINCT CAST(ts AS DATE)) AS days, min(ts) AS first_ts, max(ts) AS last_ts
+FROM fuel_readings GROUP BY device_id, ym"""
+
+QUERYABLE_RANGE_SQL = """SELECT device_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS readings,
+       count(DISTINCT CAST(ts AS DATE)) AS days
+FROM fuel_readings GROUP BY device_id"""
+
+LOAD_LAG_REPORT_SQL = """SELECT load_id, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       max((epoch_us(ingested_at) - epoch_us(ts AT TIME ZONE 'Asia/Tehran')) / 3600e6) AS max_lag_hours
+FROM fuel_readings GROUP BY load_id"""
+
+CLOCK_FAULT_READINGS_SQL = """SELECT device_id, ts, analog_in1, ingested_at, load_id,
+       CASE WHEN epoch_us(ts AT TIME ZONE 'Asia/Tehran') > epoch_us(ingested_at) THEN 'ahead' ELSE 'stale' END AS fault
+FROM fuel_readings
+WHERE epoch_us(ts AT TIME ZONE 'Asia/Tehran') > epoch_us(ingested_at)
+   OR epoch_us(ingested_at) - epoch_us(ts AT TIME ZONE 'Asia/Tehran') > 5184000e6"""
+
+LATE_ROW_IMPACT_SQL = f"""WITH r AS (
+  SELECT device_id, coalesce(device_id, '') AS k, ts, CAST(ts AS DATE) AS day, {LITRES_SQL} AS litres,
+         epoch_us(ingested_at) > epoch_us(CAST(CAST(ts AS DATE) + 1 AS TIMESTAMP) AT TIME ZONE 'Asia/Tehran') AS late
+  FROM fuel_readings),
+lvl AS (
+  SELECT k, day, late_only,
+         round_even(sum(litres * exp(-(epoch_us(last_ts) - epoch_us(ts)) / 3600e6))
+                    / sum(exp(-(epoch_us(last_ts) - epoch_us(ts)) / 3600e6)) * 100, 0) / 100 AS level
+  FROM (SELECT r.*, false AS late_only, max(ts) OVER (PARTITION BY k, day) AS last_ts FROM r
+        UNION ALL
+        SELECT r.*, true AS late_only, max(ts) OVER (PARTITION BY k, day) AS last_ts FROM r WHERE NOT late)
+  GROUP BY k, day, late_only),
+c AS (SELECT k, day, any_value(device_id) AS device_id, count(*) AS readings, count(*) FILTER (WHERE late) AS late_rows
+      FROM r GROUP BY k, day HAVING count(*) FILTER (WHERE late) > 0)
+SELECT c.device_id, c.day, c.readings, c.late_rows, a.level AS level_all, o.level AS level_on_time,
+       o.level IS NULL OR o.level <> a.level AS changed
+FROM c JOIN lvl a ON a.k = c.k AND a.day = c.day AND NOT a.late_only
+LEFT JOIN lvl o ON o.k = c.k AND o.day = c.day AND o.late_only"""
+
+SILENT_DEVICES_SQL = """WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-12-01', DATE '2025-03-01', INTERVAL 1 DAY) t(d)),
+seen AS (SELECT DISTINCT device_id, CAST(ts AS DATE) AS day FROM fuel_readings WHERE device_id IS NOT NULL)
+SELECT t.device_id, t.vehicle_code, days.day
+FROM tank_devices t JOIN days
+  ON t.installed_at < CAST(days.day + 1 AS TIMESTAMP) AND (t.retired_at IS NULL OR t.retired_at > CAST(days.day AS TIMESTAMP))
+WHERE t.vehicle_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.device_id = t.device_id AND s.day = days.day)"""
+
+UNREGISTERED_DEVICES_SQL = """WITH ids AS (
+  SELECT device_id AS id, 'r' AS src FROM fuel_readings
+  UNION ALL SELECT decode(key), 'm' FROM sensor_messages
+  UNION ALL SELECT device_id, 'w' FROM workbooks
+  UNION ALL SELECT device_id, 'q' FROM level_requests)
+SELECT id AS device_id, count(*) FILTER (WHERE src = 'r') AS readings, count(*) FILTER (WHERE src = 'm') AS messages,
+       count(*) FILTER (WHERE src = 'w') AS workbooks, count(*) FILTER (WHERE src = 'q') AS requests
+FROM ids WHERE id IS NOT NULL AND id NOT IN (SELECT device_id FROM tank_devices)
+GROUP BY id"""
+
+HEAVY_HITTER_DEVICES_SQL = """SELECT device_id, count(*) / (SELECT count(*) FROM fuel_readings) AS est_share
+FROM fuel_readings GROUP BY device_id HAVING count(*) / (SELECT count(*) FROM fuel_readings) >= 0.05"""
+
+STORE_SCAN_SQL = """SELECT device_id, ts, analog_in1, ym, load_id, ingested_at FROM fuel_readings
+WHERE CAST(ts AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'"""
+
+# The level of each (sensor, target) at the first reading of the target's day at or after the target.
+_TARGET_LEVELS_SQL = f"""ASOF LEFT JOIN (SELECT coalesce(device_id, '') AS k, day, ts, level FROM ({SMOOTHED_READINGS_SQL})) l
+  ON l.k = t.k AND l.day = t.day AND l.ts >= t.target"""
+
+FUEL_LEVEL_AT_SQL = f"""WITH t AS (SELECT DISTINCT device_id, coalesce(device_id, '') AS k, DATE '2025-01-07' AS day,
+                   TIMESTAMP '2025-01-07 13:23:23' AS target FROM fuel_readings)
+SELECT t.device_id, coalesce(l.level, 0.0) AS fuel_level,
+       CASE WHEN l.level IS NULL THEN 'No Valid Data Available' END AS message
+FROM t {_TARGET_LEVELS_SQL}"""
+
+SINGLE_TANK_LEVEL_AT_SQL = f"""WITH t AS (SELECT '' AS k, DATE '2025-01-07' AS day, TIMESTAMP '2025-01-07 13:23:23' AS target)
+SELECT coalesce(l.level, 0.0) AS fuel_level, CASE WHEN l.level IS NULL THEN 'No Valid Data Available' END AS message
+FROM t {_TARGET_LEVELS_SQL}"""
+
+FLEET_LEVEL_AT_SQL = f"""WITH t AS (SELECT device_id, vehicle_code, device_id AS k, DATE '2025-01-07' AS day,
+                   TIMESTAMP '2025-01-07 13:23:23' AS target FROM tank_devices)
+SELECT t.device_id, t.vehicle_code, coalesce(l.level, 0.0) AS fuel_level,
+       CASE WHEN l.level IS NULL THEN 'No Valid Data Available' END AS message
+FROM t {_TARGET_LEVELS_SQL}"""
+
+LEVELS_AT_TARGETS_SQL = f"""WITH t AS (
+  SELECT request_id, device_id, target_ts, coalesce(device_id, '') AS k, date_trunc('second', target_ts) AS target,
+         CAST(target_ts AS DATE) AS day
+  FROM (SELECT DISTINCT request_id, device_id, target_ts FROM level_requests))
+SELECT t.request_id, t.device_id, t.target_ts, coalesce(l.level, 0.0) AS fuel_level,
+       CASE WHEN l.level IS NULL THEN 'No Valid Data Available' END AS message
+FROM t {_TARGET_LEVELS_SQL}"""
+
+UNANSWERED_REQUESTS_SQL = f"""WITH a AS ({LEVELS_AT_TARGETS_SQL})
+SELECT CAST(target_ts AS DATE) AS day, count(DISTINCT request_id) AS requests,
+       count(*) FILTER (WHERE message IS NULL) AS answered, count(*) FILTER (WHERE message IS NOT NULL) AS no_data,
+       count(*) FILTER (WHERE device_id IS NOT NULL
+                        AND device_id NOT IN (SELECT device_id FROM fuel_readings WHERE device_id IS NOT NULL)) AS unknown_device
+FROM a GROUP BY 1"""
+
+HOURLY_LEVELS_SQL = f"""WITH t AS (
+  SELECT device_id, coalesce(device_id, '') AS k, day, h AS hour, CAST(day AS TIMESTAMP) + h * INTERVAL 1 HOUR AS target
+  FROM (SELECT DISTINCT device_id, CAST(ts AS DATE) AS day FROM fuel_readings), range(24) r(h))
+SELECT t.device_id, t.day, CAST(t.hour AS INTEGER) AS hour, coalesce(l.level, 0.0) AS fuel_level,
+       CASE WHEN l.level IS NULL THEN 'No Valid Data Available' END AS message
+FROM t {_TARGET_LEVELS_SQL}"""
