@@ -66,3 +66,32 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     _, cells = _inputs(spark, data_dir)
     return wb.duplicate_workbooks(cells)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over the same tables.
+
+HEADER_RESOLUTION_SQL = """WITH c AS (
+  SELECT file_id, count(*) FILTER (WHERE value <> '') AS filled,
+         min(col_number) FILTER (WHERE row_number = 1 AND value = 'ServerDateTime') AS time_col,
+         min(col_number) FILTER (WHERE row_number = 1 AND value = 'AnalogIN1') AS count_col
+  FROM sheet_cells WHERE sheet_name = 'Result 1' GROUP BY file_id)
+SELECT w.file_id,
+       CASE WHEN NOT coalesce(list_contains(w.sheet_names, 'Result 1'), false) THEN 'missing_sheet'
+            WHEN coalesce(c.filled, 0) = 0 THEN 'empty_sheet'
+            WHEN c.time_col IS NULL OR c.count_col IS NULL THEN 'missing_header'
+            ELSE 'ok' END AS status,
+       c.time_col, c.count_col
+FROM workbooks w LEFT JOIN c USING (file_id)"""
+
+DUPLICATE_WORKBOOKS_SQL = """WITH s AS (
+  SELECT file_id, list((sheet_name, row_number, col_number, cell_type, value)
+                       ORDER BY sheet_name, row_number, col_number, cell_type, value) AS cells
+  FROM sheet_cells GROUP BY file_id),
+g AS (SELECT file_id, min(file_id) OVER (PARTITION BY cells) AS original_file_id FROM s)
+SELECT file_id, original_file_id FROM g WHERE file_id <> original_file_id"""
+
+REFERENCE_CASES = {
+    "header_resolution": (header_resolution, HEADER_RESOLUTION_SQL),
+    "duplicate_workbooks": (duplicate_workbooks, DUPLICATE_WORKBOOKS_SQL),
+}

@@ -24,10 +24,13 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, digits) + 0.0
+        if math.isnan(v):
+            return None
+        r = round(v, digits) + 0.0
+        return int(r) if r.is_integer() else r
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
