@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tanklevel.functions.timecols import day_of, hours_between_instants, instant_micros, midnight, wall_to_instant
-from tanklevel.operators.smoothing import day_sums, end_of_day_level
+from tanklevel.operators.smoothing import day_sums, end_of_day_level, with_decay_terms
 from tanklevel.settings import DECAY_SECONDS, SENSOR_ZONE
 
 KEY = "device_id"
@@ -76,11 +76,12 @@ def late_row_impact(readings: DataFrame, tau: float = DECAY_SECONDS, zone: str =
     day = day_of("ts")
     day_end = wall_to_instant(midnight(F.date_add(day, 1)), zone)
     late = instant_micros("ingested_at") > instant_micros(day_end)
-    out = readings.groupBy(KEY, day.alias("day")).agg(
+    staged = with_decay_terms(readings.select(KEY, "ts", "analog_in1", day.alias("day"), late.alias("_late")), tau=tau)
+    out = staged.groupBy(KEY, "day").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count_if(late).alias("late_rows"),
-        *day_sums(readings, tau=tau),
-        *day_sums(readings, tau=tau, where=~late, suffix="_on_time"),
+        F.count_if("_late").alias("late_rows"),
+        *day_sums(),
+        *day_sums(where=~F.col("_late"), suffix="_on_time"),
     )
     out = out.where(F.col("late_rows") > 0).select(
         KEY, "day", "readings", "late_rows",

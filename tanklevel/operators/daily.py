@@ -14,7 +14,7 @@ from tanklevel.functions.calibration import SEGMENT_NAMES, calibrate, round_half
 from tanklevel.functions.timecols import add_micros, day_of, midnight, month_key
 from tanklevel.operators.lookup import levels_at
 from tanklevel.operators.series import DAY, ORDER, Running, running_aggregate, with_series_columns
-from tanklevel.operators.smoothing import day_sums, end_of_day_level, smoothed_levels
+from tanklevel.operators.smoothing import day_sums, end_of_day_level, smoothed_levels, with_decay_terms
 from tanklevel.settings import DECAY_SECONDS
 
 KEY = "device_id"
@@ -42,8 +42,8 @@ def daily_level_summary(readings: DataFrame, tau: float = DECAY_SECONDS) -> Data
 def end_of_day_levels(readings: DataFrame, tau: float = DECAY_SECONDS) -> DataFrame:
     """Per sensor-day: readings, last reading time and the level there, by aggregation."""
     return (
-        readings.groupBy(KEY, day_of("ts").alias("day"))
-        .agg(F.count(F.lit(1)).alias("readings"), F.max("ts").alias("last_ts"), *day_sums(readings, tau=tau))
+        with_decay_terms(readings, tau=tau).groupBy(KEY, day_of("ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.max("ts").alias("last_ts"), *day_sums())
         .select(KEY, "day", "readings", "last_ts", end_of_day_level().alias("level"))
     )
 
@@ -81,13 +81,16 @@ def hourly_levels(readings: DataFrame, tau: float = DECAY_SECONDS) -> DataFrame:
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("target_ts", add_micros(midnight("day"), F.col("hour").cast("bigint") * F.lit(3_600_000_000)))
     )
-    answered = levels_at(levels, hours, keys=(KEY,))
+    answered = levels_at(levels, hours, keys=(KEY,), readings=readings)
     return answered.select(KEY, "day", "hour", "fuel_level", "message")
 
 
 def fleet_latest_level(readings: DataFrame, devices: DataFrame, tau: float = DECAY_SECONDS) -> DataFrame:
     """Per sensor: latest reading time, the level there and the fitted vehicle."""
-    per_day = readings.groupBy(KEY, day_of("ts").alias("day")).agg(F.max("ts").alias("last_ts"), *day_sums(readings, tau=tau))
+    per_day = (
+        with_decay_terms(readings.select(KEY, "ts", "analog_in1"), tau=tau)
+        .groupBy(KEY, day_of("ts").alias("day")).agg(F.max("ts").alias("last_ts"), *day_sums())
+    )
     latest = per_day.groupBy(KEY).agg(F.max(F.struct("day", "last_ts", "_sum_vw", "_sum_w")).alias("_l"))
     latest = latest.select(KEY, F.col("_l.last_ts").alias("last_ts"), round_half_even(F.col("_l._sum_vw") / F.col("_l._sum_w")).alias("level"))
     fitted = devices.select(KEY, "vehicle_code")

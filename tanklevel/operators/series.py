@@ -47,13 +47,8 @@ def with_series_columns(
         raise ValueError("slice_seconds must divide a day")
     ts = F.col(ts_col)
     series = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0).alias("all"))
-    order = micros_of_day(ts)
-    return (
-        df.withColumn(SERIES, series)
-        .withColumn(DAY, day_of(ts))
-        .withColumn(ORDER, order)
-        .withColumn(SLICE, F.floor(order / F.lit(slice_seconds * 1_000_000)).cast("int"))
-    )
+    framed = df.select("*", series.alias(SERIES), day_of(ts).alias(DAY), micros_of_day(ts).alias(ORDER))
+    return framed.select("*", (F.col(ORDER) / F.lit(slice_seconds * 1_000_000)).cast("int").alias(SLICE))
 
 
 @dataclass(frozen=True)

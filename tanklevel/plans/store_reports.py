@@ -187,7 +187,7 @@ def fleet_level_at(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged requests, one row per request id (repeated log rows are copies)."""
-    return read_table(spark, data_dir, "level_requests").dropDuplicates(["request_id"])
+    return read_table(spark, data_dir, "level_requests").distinct()
 
 
 def levels_at_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tanklevel.functions.calibration import calibrate
 from tanklevel.functions.messages import decode_messages
 from tanklevel.functions.timecols import day_of
-from tanklevel.operators.smoothing import day_sums, end_of_day_level
+from tanklevel.operators.smoothing import day_sums, end_of_day_level, with_decay_terms
 from tanklevel.settings import DECAY_SECONDS
 from tanklevel.streaming.upsert import key_bucket, merge_into
 
@@ -45,9 +45,9 @@ def latest_reading(messages: DataFrame) -> DataFrame:
 
 def day_level_sums(messages: DataFrame, tau: float = DECAY_SECONDS) -> DataFrame:
     """Per sensor-day: readings, last time and the two forward-decay sums."""
-    valid = _valid(messages)
+    valid = with_decay_terms(_valid(messages), tau=tau)
     return valid.groupBy(KEY, day_of("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"), F.max("ts").alias("last_ts"), *day_sums(valid, tau=tau)
+        F.count(F.lit(1)).alias("readings"), F.max("ts").alias("last_ts"), *day_sums()
     )
 
 
