@@ -40,17 +40,18 @@ def encode_key(device: Column | str) -> Column:
 
 def parse_message_time(text: Column) -> Column:
     """A message time string as a wall-clock ``TIMESTAMP_NTZ`` cut to milliseconds;
-    null unless it has the exact layout and names a real time."""
-    def group(i: int) -> Column:
-        return F.regexp_extract(text, MESSAGE_TIME_PATTERN, i)
-
-    frac = group(8)
-    millis = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 3), 3, "0").cast("int"))
-    parsed = make_wall_time(
-        group(1).cast("int"), group(2).cast("int"), group(3).cast("int"),
-        group(4).cast("int"), group(5).cast("int"), group(6).cast("int"),
-        millis.cast("bigint") * 1000,
-    )
+    null unless it has the exact layout and names a real time.
+
+    The layout is fixed-width up to the fraction, so after one pattern check the
+    fields are plain substrings.  ``text`` should be a column reference, since
+    it is read several times.
+    """
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    millis = F.rpad(F.substring(text, 21, 3), 3, "0").cast("int")
+    parsed = make_wall_time(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2),
+                            millis.cast("bigint") * 1000)
     return F.when(text.rlike(MESSAGE_TIME_PATTERN), parsed)
 
 
@@ -79,11 +80,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.schema_of_variant("_tv").alias("_tt"),
         F.schema_of_variant("_cv").alias("_ct"),
     )
-    values = typed.select(
+    texts = typed.select(
         *cols, "_v", "_tv", "_cv", "_top", "_tt", "_ct",
-        parse_message_time(F.when(F.col("_tt") == "STRING", F.try_variant_get("_tv", "$", "string"))).alias("_ts"),
+        F.when(F.col("_tt") == "STRING", F.try_variant_get("_tv", "$", "string")).alias("_time_text"),
         F.when(F.col("_ct") == "BIGINT", F.try_variant_get("_cv", "$", "bigint")).alias("_count"),
     )
+    values = texts.select("*", parse_message_time(F.col("_time_text")).alias("_ts")).drop("_time_text")
     count_ok = F.col("_count").between(0, MAX_COUNT)
     reason = (
         F.when(F.col("_v").isNull() | ~F.col("_top").startswith("OBJECT<"), F.lit("malformed"))

@@ -1,7 +1,8 @@
 """Streaming and loading jobs.  Each runs its stream to completion over the
-available input (``availableNow``) in a fresh run folder under the work folder,
-restarts it once to show that resuming adds nothing, and returns the result
-table it maintains."""
+available input (``availableNow``) in a fresh run folder under the work folder
+and returns the result table it maintains.  Started again with the same
+folders, a job resumes from its checkpoint and adds nothing for input it has
+already processed."""
 
 from __future__ import annotations
 
@@ -24,10 +25,8 @@ from tanklevel.streaming.loads import LoadState, load_workbooks, published_rows
 KEY = "device_id"
 
 
-def _run_twice(start) -> None:
-    for _ in range(2):
-        q = start()
-        q.awaitTermination()
+def _run(start) -> None:
+    start().awaitTermination()
 
 
 def ingest_topic(spark: SparkSession, topic: Topic, base: str, max_broken: int | None) -> str:
@@ -36,7 +35,7 @@ def ingest_topic(spark: SparkSession, topic: Topic, base: str, max_broken: int |
         store=os.path.join(base, "store"), quarantine=os.path.join(base, "quarantine"),
         checkpoint=os.path.join(base, "checkpoint"), max_broken=max_broken,
     )
-    _run_twice(lambda: start_ingest(spark, topic, target, available_now=True))
+    _run(lambda: start_ingest(spark, topic, target, available_now=True))
     return target.store
 
 
@@ -54,7 +53,7 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "topic_subscribe")
     out, ck = os.path.join(base, "out"), os.path.join(base, "checkpoint")
     rows = valid_readings(subscribe(spark, table_topic(data_dir)))
-    _run_twice(lambda: rows.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+    _run(lambda: rows.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out))
     return spark.read.parquet(out).select("topic", "partition", "offset", "broker_ts", KEY, "ts", "analog_in1")
 
 
@@ -63,7 +62,7 @@ def _view(spark: SparkSession, data_dir: str, name: str, aggregate, merge) -> st
     base = run_dir(spark, name)
     out, ck = os.path.join(base, "out"), os.path.join(base, "checkpoint")
     agg = aggregate(subscribe(spark, table_topic(data_dir)))
-    _run_twice(lambda: live.start_view(agg, merge, out, ck, available_now=True))
+    _run(lambda: live.start_view(agg, merge, out, ck, available_now=True))
     return out
 
 
@@ -95,7 +94,7 @@ def stream_level_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     def store() -> DataFrame:
         return read_table(spark, data_dir, "fuel_readings").select(KEY, "ts", "analog_in1")
 
-    _run_twice(lambda: serving.start_serving(reqs, store, answers, ck, available_now=True))
+    _run(lambda: serving.start_serving(reqs, store, answers, ck, available_now=True))
     return spark.read.parquet(answers).select(*serving.ANSWER_COLUMNS)
 
 
@@ -137,8 +136,7 @@ def backfill(spark: SparkSession, data_dir: str, base: str, max_broken: int | No
     """
     books, cells = _workbook_tables(spark, data_dir)
     topic = Topic("files", os.path.join(base, "topic"))
-    for _ in range(2):
-        load_workbooks(spark, books, cells, topic, LoadState(os.path.join(base, "state")))
+    load_workbooks(spark, books, cells, topic, LoadState(os.path.join(base, "state")))
     store = ingest_topic(spark, topic, os.path.join(base, "ingest"), max_broken=max_broken)
     ranges = read_readings(spark, store).groupBy(KEY).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     ranges.write.mode("overwrite").parquet(os.path.join(base, "stored_ranges"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tanklevel.functions.messages import encode_key, encode_value
 from tanklevel.operators import workbooks as wb
 from tanklevel.sources.topic import Topic, publish, read_topic
-from tanklevel.streaming.files import exists
+from tanklevel.streaming.files import exists, remove_own
 
 DONE_SCHEMA = "file_id BIGINT, status STRING, run_id STRING, done_at TIMESTAMP"
 
@@ -74,13 +74,19 @@ def load_workbooks(
         pending = pending.join(done, "file_id", "left_anti")
     pending_cells = cells.join(pending.select("file_id"), "file_id", "left_semi")
     headers = wb.header_resolution(pending, pending_cells)
-    classified = wb.classify_rows(wb.scan_rows(pending, pending_cells, headers))
+    # Classify once into a staging table of this run; every output reads it.
+    staging = os.path.join(state.root, "staging", f"run={run_id}")
+    wb.classify_rows(wb.scan_rows(pending, pending_cells, headers)).write.parquet(os.path.join(staging, "rows"))
+    headers.write.parquet(os.path.join(staging, "headers"))
+    classified = spark.read.parquet(os.path.join(staging, "rows"))
+    headers = spark.read.parquet(os.path.join(staging, "headers"))
     publish(workbook_messages(wb.accepted_rows(classified)), topic)
     wb.rejected_rows(classified).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(state.rejected)
     summary = wb.load_summary(headers, classified).withColumn("run_id", F.lit(run_id))
     summary.write.mode("append").parquet(state.summary)
     marks = headers.select("file_id", "status", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("done_at"))
     marks.write.mode("append").parquet(state.done)
+    remove_own(spark, staging)
     return spark.read.parquet(state.summary).where(F.col("run_id") == run_id)
 
 
