@@ -198,13 +198,15 @@ def levels_at_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per target day: requests, answered, no-data and unknown-sensor counts."""
+    """Per target day: requests, answered, no-data and unknown-sensor counts.
+
+    Answers hold one row per request id, so counting rows counts requests."""
     answers = levels_at_targets(spark, data_dir)
     known = _readings(spark, data_dir).select(F.col(KEY).alias("_known")).where(F.col("_known").isNotNull()).distinct()
     tagged = answers.join(known, answers[KEY] == known["_known"], "left")
     unknown = F.col(KEY).isNotNull() & F.col("_known").isNull()
     return tagged.groupBy(day_of(cut_to_seconds("target_ts")).alias("day")).agg(
-        F.count_distinct("request_id").alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("message").isNull()).alias("answered"),
         F.count_if(F.col("message").isNotNull()).alias("no_data"),
         F.count_if(unknown).alias("unknown_device"),
