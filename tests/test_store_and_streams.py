@@ -148,3 +148,30 @@ def test_results_do_not_depend_on_session_zone(spark, small_dir, zone):
         assert rows(store_reports.fuel_level_at(spark, small_dir)) == levels
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_streamed_requests_are_answered_once(spark, small_dir):
+    from tanklevel.sources.tables import SCHEMAS
+    from tanklevel.streaming.requests import start_serving
+
+    base = _scratch()
+    src = os.path.join(base, "requests")
+    reqs = read_table(spark, small_dir, "level_requests").distinct().orderBy("request_id").limit(40).collect()
+    first, second = reqs[:30], reqs[20:]  # ids 20-29 arrive twice, in different batches
+    spark.createDataFrame(first, SCHEMAS["level_requests"]).coalesce(1).write.parquet(os.path.join(src, "a"))
+    spark.createDataFrame(second, SCHEMAS["level_requests"]).coalesce(1).write.parquet(os.path.join(src, "b"))
+    stream = (
+        spark.readStream.schema(SCHEMAS["level_requests"]).option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true").parquet(src)
+    )
+    answers = os.path.join(base, "answers")
+
+    def store():
+        return read_table(spark, small_dir, "fuel_readings").select("device_id", "ts", "analog_in1")
+
+    for _ in range(2):
+        start_serving(stream, store, answers, os.path.join(base, "ck"), available_now=True).awaitTermination()
+    out = spark.read.parquet(answers)
+    assert out.count() == 40
+    assert out.select("request_id").distinct().count() == 40
+    assert out.select("batch_id").distinct().count() == 2
