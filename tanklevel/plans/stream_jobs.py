@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tanklevel.functions.timecols import wall_to_instant
 from tanklevel.operators.lookup import levels_at_targets
 from tanklevel.operators.messages import valid_readings
+from tanklevel.plans.topic_reports import DECODED_MESSAGES_SQL
 from tanklevel.settings import run_dir, tune_session
 from tanklevel.sources.store import STORE_SCHEMA, read_readings
 from tanklevel.sources.tables import SCHEMAS, read_table
@@ -164,3 +165,49 @@ def end_to_end_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "level_requests").dropDuplicates(["request_id"])
     answers = levels_at_targets(combined, requests.select("request_id", KEY, "target_ts"))
     return answers.select("request_id", KEY, "target_ts", "fuel_level", "message")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements of what the stream jobs above leave behind, over the same tables.
+
+_VALID_READINGS_SQL = f"""SELECT topic, partition, "offset", broker_ts, decode(key) AS device_id, ts, analog_in1
+FROM ({DECODED_MESSAGES_SQL}) WHERE valid"""
+
+CONTINUOUS_INGEST_SQL = f"""SELECT device_id, ts, analog_in1, CAST(year(ts) * 100 + month(ts) AS INTEGER) AS ym
+FROM ({_VALID_READINGS_SQL})"""
+
+TOPIC_SUBSCRIBE_SQL = _VALID_READINGS_SQL
+
+MESSAGE_STREAM_COUNTS_SQL = f"""SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({_VALID_READINGS_SQL}) GROUP BY 1, 2"""
+
+LIVE_LATEST_READING_SQL = f"""SELECT device_id, max(ts) AS last_ts, arg_max(analog_in1, (ts, analog_in1)) AS analog_in1,
+  CASE WHEN arg_max(analog_in1, (ts, analog_in1)) <= 477 THEN 70.0::DOUBLE
+       WHEN arg_max(analog_in1, (ts, analog_in1)) <= 2561 THEN 40.0::DOUBLE + 30.0::DOUBLE * (2561 - arg_max(analog_in1, (ts, analog_in1)))::DOUBLE / 2084.0::DOUBLE
+       WHEN arg_max(analog_in1, (ts, analog_in1)) <= 4464 THEN 20.0::DOUBLE + 20.0::DOUBLE * (4464 - arg_max(analog_in1, (ts, analog_in1)))::DOUBLE / 1903.0::DOUBLE
+       WHEN arg_max(analog_in1, (ts, analog_in1)) < 5836 THEN 20.0::DOUBLE * (5836 - arg_max(analog_in1, (ts, analog_in1)))::DOUBLE / 1372.0::DOUBLE
+       ELSE 0.0::DOUBLE END AS litres
+FROM ({_VALID_READINGS_SQL}) GROUP BY device_id"""
+
+RESTATED_DAY_LEVELS_SQL = f"""WITH r AS (
+  SELECT device_id, coalesce(device_id, '') AS k, ts, CAST(ts AS DATE) AS day,
+         CASE WHEN analog_in1 <= 477 THEN 70.0::DOUBLE
+              WHEN analog_in1 <= 2561 THEN 40.0::DOUBLE + 30.0::DOUBLE * (2561 - analog_in1)::DOUBLE / 2084.0::DOUBLE
+              WHEN analog_in1 <= 4464 THEN 20.0::DOUBLE + 20.0::DOUBLE * (4464 - analog_in1)::DOUBLE / 1903.0::DOUBLE
+              WHEN analog_in1 < 5836 THEN 20.0::DOUBLE * (5836 - analog_in1)::DOUBLE / 1372.0::DOUBLE
+              ELSE 0.0::DOUBLE END AS litres
+  FROM ({_VALID_READINGS_SQL})),
+d AS (SELECT k, day, max(ts) AS last_ts, count(*) AS readings, any_value(device_id) AS device_id FROM r GROUP BY k, day)
+SELECT d.device_id, d.day, d.readings, d.last_ts,
+       round_even(sum(r.litres * exp(-(epoch_us(d.last_ts) - epoch_us(r.ts)) / 3600e6))
+                  / sum(exp(-(epoch_us(d.last_ts) - epoch_us(r.ts)) / 3600e6)) * 100, 0) / 100 AS level
+FROM d JOIN r ON r.k = d.k AND r.day = d.day
+GROUP BY d.device_id, d.day, d.readings, d.last_ts"""
+
+REFERENCE_CASES = {
+    "continuous_ingest": (continuous_ingest, CONTINUOUS_INGEST_SQL),
+    "topic_subscribe": (topic_subscribe, TOPIC_SUBSCRIBE_SQL),
+    "message_stream_counts": (message_stream_counts, MESSAGE_STREAM_COUNTS_SQL),
+    "live_latest_reading": (live_latest_reading, LIVE_LATEST_READING_SQL),
+    "restated_day_levels": (restated_day_levels, RESTATED_DAY_LEVELS_SQL),
+}

@@ -123,7 +123,12 @@ REPLAYED_MESSAGES_SQL = """WITH o AS (
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT partition, "offset", original_partition, original_offset FROM o WHERE k > 1"""
 
+ENCODE_JSON_SQL = """SELECT device_id, ts, encode(device_id) AS key,
+       '{"ServerDateTime":"' || strftime(ts, '%Y-%m-%d %H:%M:%S.%g') || '","AnalogIN1":' || CAST(analog_in1 AS VARCHAR) || '}' AS value
+FROM fuel_readings"""
+
 REFERENCE_CASES = {
+    "encode_json": (encode_json, ENCODE_JSON_SQL),
     "decode_json": (decode_json, DECODE_JSON_SQL),
     "skip_broken_messages": (skip_broken_messages, SKIP_BROKEN_MESSAGES_SQL),
     "partition_progress": (partition_progress, PARTITION_PROGRESS_SQL),

@@ -4,6 +4,7 @@ small tables and on the odd tables (nulls, repeated rows and repeated keys)."""
 import pytest
 
 from tanklevel.plans import store_reports as sr
+from tanklevel.plans import stream_jobs as sj
 from tanklevel.plans import topic_reports as tr
 from tanklevel.plans import workbook_jobs as wj
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_rows
@@ -41,6 +42,7 @@ CASES = {
 }
 CASES.update(getattr(tr, "REFERENCE_CASES", {}))
 CASES.update(getattr(wj, "REFERENCE_CASES", {}))
+CASES.update(getattr(sj, "REFERENCE_CASES", {}))
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
