@@ -7,6 +7,7 @@ Each function reads the tables it needs from ``data_dir`` (the folder holding
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from tanklevel.functions.timecols import cut_to_seconds, day_of, month_key, wall
 from tanklevel.operators import audits, daily, sketches
 from tanklevel.operators.lookup import answer_columns, level_at_time, levels_at_targets as lookup_targets
 from tanklevel.operators.smoothing import decayed_average as decay
-from tanklevel.settings import DEFAULT_TARGET, tune_session
-from tanklevel.sources.store import read_readings, restrict_days
+from tanklevel.settings import DEFAULT_TARGET, run_dir, tune_session
+from tanklevel.sources.store import read_readings, restrict_days, write_readings
 from tanklevel.sources.tables import read_table, table_path
 
 KEY = "device_id"
@@ -140,6 +141,15 @@ def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_level_quantiles(_readings(spark, data_dir).select(KEY, "ts", "analog_in1"))
 
 
+def store_write(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Write every stored reading into a new month- and load-partitioned store
+    (under the work folder unless ``store`` is given) and read it back."""
+    tune_session(spark)
+    path = store or os.path.join(run_dir(spark, "store_write"), "store")
+    write_readings(read_table(spark, data_dir, "fuel_readings"), path)
+    return read_readings(spark, path)
+
+
 def store_scan(spark: SparkSession, data_dir: str, first_day: str = "2025-01-01", last_day: str = "2025-01-31") -> DataFrame:
     tune_session(spark)
     return read_readings(spark, table_path(data_dir, "fuel_readings"), first_day, last_day)
@@ -370,6 +380,9 @@ GROUP BY id"""
 HEAVY_HITTER_DEVICES_SQL = """SELECT device_id, count(*) / (SELECT count(*) FROM fuel_readings) AS est_share
 FROM fuel_readings GROUP BY device_id HAVING count(*) / (SELECT count(*) FROM fuel_readings) >= 0.05"""
 
+STORE_WRITE_SQL = """SELECT device_id, ts, analog_in1, CAST(year(ts) * 100 + month(ts) AS INTEGER) AS ym, load_id, ingested_at
+FROM fuel_readings"""
+
 STORE_SCAN_SQL = """SELECT device_id, ts, analog_in1, ym, load_id, ingested_at FROM fuel_readings
 WHERE CAST(ts AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'"""
 

@@ -58,9 +58,16 @@ def rejected_rows(spark: SparkSession, data_dir: str, quarantine: str | None = N
     return spark.read.schema(out.schema).parquet(path)
 
 
-def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_summary(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Per-workbook load accounting; the totals over all workbooks are written
+    beside it (under the work folder unless ``reports`` is given)."""
     headers, rows = classified_rows(spark, data_dir)
-    return wb.load_summary(headers, rows)
+    summary = wb.load_summary(headers, rows)
+    path = reports or run_dir(spark, "load_summary")
+    summary.write.mode("overwrite").parquet(os.path.join(path, "per_workbook"))
+    written = spark.read.parquet(os.path.join(path, "per_workbook"))
+    wb.load_totals(written).write.mode("overwrite").parquet(os.path.join(path, "totals"))
+    return written
 
 
 def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

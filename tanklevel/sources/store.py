@@ -43,13 +43,14 @@ def write_readings(readings: DataFrame, path: str, load_id: str | None = None) -
     """Append readings to the store, replacing any earlier write of the same loads.
 
     Every input row is kept, repeats included.  Range partitioning on
-    ``(ym, ts)`` spreads a busy month over many tasks (it samples the keys, so a
-    hot month or sensor does not become one task) and keeps each file
-    time-sorted.
+    ``(ym, load_id, ts)`` keeps each small load in one task (one file per
+    month and load) while a large load or busy month is split by time over
+    several tasks, since the boundaries are sampled from the data; every file
+    is time-sorted.
     """
     rows = prepare_rows(readings, load_id)
     (
-        rows.repartitionByRange("ym", "ts")
+        rows.repartitionByRange("ym", "load_id", "ts")
         .sortWithinPartitions("ym", "load_id", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -44,6 +44,10 @@ class LoadState:
     def summary(self) -> str:
         return os.path.join(self.root, "load_summary")
 
+    @property
+    def totals(self) -> str:
+        return os.path.join(self.root, "load_totals")
+
 
 def workbook_messages(accepted: DataFrame) -> DataFrame:
     """Accepted rows as topic messages, with the sheet row in the record headers."""
@@ -84,6 +88,8 @@ def load_workbooks(
     wb.rejected_rows(classified).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(state.rejected)
     summary = wb.load_summary(headers, classified).withColumn("run_id", F.lit(run_id))
     summary.write.mode("append").parquet(state.summary)
+    this_run = spark.read.parquet(state.summary).where(F.col("run_id") == run_id)
+    wb.load_totals(this_run).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(state.totals)
     marks = headers.select("file_id", "status", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("done_at"))
     marks.write.mode("append").parquet(state.done)
     remove_own(spark, staging)

@@ -32,6 +32,7 @@ CASES = {
     "silent_devices": (sr.silent_devices, sr.SILENT_DEVICES_SQL),
     "unregistered_devices": (sr.unregistered_devices, sr.UNREGISTERED_DEVICES_SQL),
     "heavy_hitter_devices": (sr.heavy_hitter_devices, sr.HEAVY_HITTER_DEVICES_SQL),
+    "store_write": (sr.store_write, sr.STORE_WRITE_SQL),
     "store_scan": (sr.store_scan, sr.STORE_SCAN_SQL),
     "fuel_level_at": (sr.fuel_level_at, sr.FUEL_LEVEL_AT_SQL),
     "single_tank_level_at": (sr.single_tank_level_at, sr.SINGLE_TANK_LEVEL_AT_SQL),
