@@ -24,8 +24,16 @@ def _scratch():
     return tempfile.mkdtemp(prefix="tanklevel-test-")
 
 
+def _two_days(spark, data_dir):
+    """Stored readings of two days, plus the stray clock rows: every store
+    partition costs a file, so layout tests use a slice of days."""
+    r = read_table(spark, data_dir, "fuel_readings")
+    day = F.col("ts").cast("date")
+    return r.where(day.between(F.lit("2025-01-07").cast("date"), F.lit("2025-01-08").cast("date")) | (F.year("ts") != 2025) & (F.year("ts") != 2024))
+
+
 def test_store_keeps_rows_sorts_files_and_replaces_loads(spark, small_dir):
-    readings = read_table(spark, small_dir, "fuel_readings")
+    readings = _two_days(spark, small_dir)
     path = os.path.join(_scratch(), "store")
     write_readings(readings, path)
     write_readings(readings, path)
@@ -39,7 +47,7 @@ def test_store_keeps_rows_sorts_files_and_replaces_loads(spark, small_dir):
 
 def test_store_scan_prunes_months(spark, small_dir):
     path = os.path.join(_scratch(), "store")
-    write_readings(read_table(spark, small_dir, "fuel_readings"), path)
+    write_readings(_two_days(spark, small_dir), path)
     df = read_readings(spark, path, "2025-01-01", "2025-01-31")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ym" in plan and "202501" in plan
