@@ -7,12 +7,12 @@ reports that need every reading's level run the sliced running window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tanklevel.functions.calibration import SEGMENT_NAMES, calibrate, round_half_even, segment
 from tanklevel.functions.timecols import add_micros, day_of, midnight, month_key
-from tanklevel.operators.lookup import levels_at
+from tanklevel.operators.lookup import answer_columns
 from tanklevel.operators.series import DAY, ORDER, Running, running_aggregate, with_series_columns
 from tanklevel.operators.smoothing import day_sums, end_of_day_level, smoothed_levels, with_decay_terms
 from tanklevel.settings import DECAY_SECONDS
@@ -74,15 +74,32 @@ def earliest_reading(readings: DataFrame) -> DataFrame:
 
 
 def hourly_levels(readings: DataFrame, tau: float = DECAY_SECONDS) -> DataFrame:
-    """The level on every hour of every sensor-day with readings, by forward lookup."""
+    """The level on every hour of every sensor-day with readings, by forward lookup.
+
+    The answer for hour ``h`` is the level of the day's first reading at or
+    after ``h:00``: the first reading of hour ``h`` if there is one, else of the
+    next hour with readings.  So the smoothed series is reduced to the first
+    level of each hour (a partial aggregation), and the lookup is a window over
+    at most 48 rows per sensor-day.
+    """
     levels = smoothed_levels(readings, keys=(KEY,), tau=tau)
-    hours = (
-        readings.select(KEY, day_of("ts").alias("day")).distinct()
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn("target_ts", add_micros(midnight("day"), F.col("hour").cast("bigint") * F.lit(3_600_000_000)))
+    firsts = levels.groupBy(KEY, day_of("ts").alias("day"), F.hour("ts").alias("hour")).agg(
+        F.min_by("level", "ts").alias("_first"), F.lit(0).alias("_grid")
     )
-    answered = levels_at(levels, hours, keys=(KEY,), readings=readings)
-    return answered.select(KEY, "day", "hour", "fuel_level", "message")
+    grid = firsts.select(KEY, "day").distinct().select(
+        KEY, "day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"),
+        F.lit(None).cast("double").alias("_first"), F.lit(1).alias("_grid"),
+    )
+    later = (
+        Window.partitionBy(KEY, "day").orderBy(F.col("hour").desc(), F.col("_grid").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    answered = (
+        firsts.unionByName(grid)
+        .select(KEY, "day", "hour", "_grid", F.last("_first", ignorenulls=True).over(later).alias("_level"))
+        .where(F.col("_grid") == 1)
+    )
+    return answered.select(KEY, "day", "hour", *answer_columns(F.col("_level")))
 
 
 def fleet_latest_level(readings: DataFrame, devices: DataFrame, tau: float = DECAY_SECONDS) -> DataFrame:
