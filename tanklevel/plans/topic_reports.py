@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tanklevel.functions.messages import encode_key, encode_value
 from tanklevel.operators import messages as ops

@@ -6,7 +6,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tanklevel.functions.calibration import calibrate
 from tanklevel.plans import store_reports as sr
