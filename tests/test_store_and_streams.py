@@ -183,3 +183,14 @@ def test_streamed_requests_are_answered_once(spark, small_dir):
     assert out.count() == 40
     assert out.select("request_id").distinct().count() == 40
     assert out.select("batch_id").distinct().count() == 2
+
+
+def test_backfill_rerun_adds_nothing(spark, small_dir):
+    base = _scratch()
+    store = stream_jobs.backfill(spark, small_dir, base)
+    first = spark.read.parquet(store).count()
+    stream_jobs.backfill(spark, small_dir, base)
+    assert spark.read.parquet(store).count() == first > 0
+    totals = spark.read.parquet(os.path.join(base, "state", "load_totals")).collect()
+    assert sum(r.accepted for r in totals) >= first
+    assert sum(r.workbooks for r in totals) == read_table(spark, small_dir, "workbooks").count()
