@@ -194,3 +194,15 @@ def test_backfill_rerun_adds_nothing(spark, small_dir):
     totals = spark.read.parquet(os.path.join(base, "state", "load_totals")).collect()
     assert sum(r.accepted for r in totals) >= first
     assert sum(r.workbooks for r in totals) == read_table(spark, small_dir, "workbooks").count()
+
+
+def test_block_budget_ten_pass_eleven_fail(spark):
+    from tanklevel.operators.messages import block_budget
+
+    now = dt.datetime(2025, 1, 7, 12, 0)
+    good = b'{"ServerDateTime":"2025-01-07 10:00:00.000","AnalogIN1":1000}'
+    bad = b'{"ServerDateTime":"2025-01-07 10:00:00.000","AnalogIN1":-1}'  # made up for the test: a refused count
+    rows = [(b"d", bad if i < 10 else good, "t", 0, i, now, 0) for i in range(50)]
+    rows += [(b"d", bad if i < 1011 else good, "t", 0, i, now, 0) for i in range(1000, 1050)]
+    out = {(r.partition, r.block_start): (r.messages, r.broken, r.accepted, r.stored) for r in block_budget(_messages(spark, rows)).collect()}
+    assert out == {(0, 0): (50, 10, True, 40), (0, 1000): (50, 11, False, 0)}
