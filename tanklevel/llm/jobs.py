@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tanklevel.llm import quality_rules
+from tanklevel.llm import license_scan, quality_rules
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality_rules.quality_report(_documents(spark, data_dir))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return license_scan.license_report(_documents(spark, data_dir))
