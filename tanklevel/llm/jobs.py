@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tanklevel.llm import license_scan, quality_rules
+from tanklevel.llm import license_scan, pii_scan, quality_rules
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +19,8 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
     return license_scan.license_report(_documents(spark, data_dir))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii_scan.pii_report(_documents(spark, data_dir))
