@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tanklevel.llm import license_scan, pii_scan, quality_rules
+from tanklevel.llm import license_scan, pii_scan, quality_rules, secret_scan
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return pii_scan.pii_report(_documents(spark, data_dir))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_scan.secret_report(_documents(spark, data_dir))
