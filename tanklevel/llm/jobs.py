@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tanklevel.llm import license_scan, pii_scan, quality_rules, secret_scan
+from tanklevel.llm import license_scan, pii_scan, quality_rules, secret_scan, simhash_dedup
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document."""
     return secret_scan.secret_report(_documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and group of near copies of every document."""
+    return simhash_dedup.near_duplicate_groups(_documents(spark, data_dir))
