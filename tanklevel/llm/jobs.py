@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tanklevel.llm import license_scan, pii_scan, quality_rules, secret_scan, simhash_dedup
+from tanklevel.llm import license_scan, packing, pii_scan, quality_rules, secret_scan, simhash_dedup
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     return simhash_dedup.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every token of every document in sequences of a fixed length."""
+    return packing.pack_documents(_documents(spark, data_dir))
