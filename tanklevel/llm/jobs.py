@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tanklevel.llm import license_scan, packing, pii_scan, quality_rules, secret_scan, simhash_dedup
+from tanklevel.llm import license_scan, packing, pii_scan, quality_rules, secret_scan, simhash_dedup, source_mixing
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every token of every document in sequences of a fixed length."""
     return packing.pack_documents(_documents(spark, data_dir))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training order in which every source keeps its target share."""
+    return source_mixing.mix_sources(_documents(spark, data_dir))
