@@ -122,5 +122,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the least id of each group, with the columns it came with."""
     groups = near_duplicate_groups(docs, id_col, text_col)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(first, id_col, "left_semi").select(*docs.columns)
+    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("first_id"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("own_id"))
+    return rows.join(first, F.col("own_id").eqNullSafe(F.col("first_id")), "left_semi").select("row.*")
