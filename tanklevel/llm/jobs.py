@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tanklevel.llm import license_scan, packing, pii_scan, quality_rules, secret_scan, simhash_dedup, source_mixing
+from tanklevel.llm import language_id, license_scan, packing, pii_scan, quality_rules, secret_scan, simhash_dedup, source_mixing
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +45,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training order in which every source keeps its target share."""
     return source_mixing.mix_sources(_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from three quarters of the labelled ones.
+
+    ``held_out`` marks the other quarter, by which the predictions can be judged.
+    """
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = language_id.predict_languages(docs, language_id.learn_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
