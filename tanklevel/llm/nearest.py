@@ -9,7 +9,7 @@ compared by exact inner products.
 Slot widths and the number of cells to visit are fitted on a bounded sample of the vectors,
 so that :data:`RECALL` of the sample's own neighbours are found.  The number of directions
 grows with the logarithm of the table, which keeps cells equally full.  A query that finds
-too few vectors is compared with all.
+fewer vectors than the sample shows there to be is compared with all.
 
 Equal vectors are searched once and share their neighbours; of each, only the ``k + 1``
 least ids can be an answer.  Crowded cells are compared in blocks.
@@ -85,6 +85,7 @@ def _next_code(code: np.ndarray, slot: np.ndarray) -> np.ndarray:
 
 
 class Index(NamedTuple):
+    sample: np.ndarray
     longest: float
     tables: list[Table]
     n_probes: int
@@ -97,11 +98,18 @@ class Index(NamedTuple):
         scaled = vectors * (self.longest / np.linalg.norm(vectors, axis=1))[:, None]
         return np.column_stack([scaled, np.zeros(len(vectors))])
 
+    def least_scores(self, vectors: np.ndarray, k: int) -> np.ndarray:
+        """A score that at least ``k`` vectors reach with each of these: those of the sample alone do."""
+        if len(self.sample) < k:
+            return np.full(len(vectors), -np.inf)
+        products = vectors @ self.sample.T
+        return np.partition(products, -k, axis=1)[:, -k] - 1e-9 * self.longest * np.linalg.norm(vectors, axis=1)
+
 
 def fit_index(sample: np.ndarray, rows: int, longest: float, k: int, seed: int = 1) -> Index:
     """Tables for ``rows`` vectors like those of ``sample``."""
     n_directions = max(0, round(math.log(max(rows, 1) / CELL_ROWS) / math.log(2 * WIDTH)))
-    index = Index(longest, [], 1)
+    index = Index(sample, longest, [], 1)
     if not n_directions or len(sample) < 2:
         return index._replace(tables=[Table(np.zeros((sample.shape[1] + 1, 0)), np.zeros(0), np.zeros(0))])
     random = np.random.default_rng(seed)
@@ -140,7 +148,7 @@ def _best(rows: DataFrame, group: str, order: list[Column], n: int, name: str =
 def _compare(asked: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     """(query, found, score): the ``k`` best of every cell for each query that visits it.
 
-    Takes (cell, query, vector) and (cell, key, vector).  Full cells are cut into blocks
+    Takes (cell, query, vector, least) and (cell, key, vector); scores under ``least`` are left out.  Full cells are cut into blocks
     on either side, and each block of queries meets each block of vectors.
     """
 
@@ -150,20 +158,24 @@ def _compare(asked: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     cells = blocks(asked, "q").join(blocks(stored, "s"), "cell")
 
     def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return rows.join(cells, "cell").select("cell", F.pmod(F.xxhash64(key), own).cast("int").alias(f"{own}_block"), every.alias(f"{other}_block"), key, "vector")
+        block = F.pmod(F.xxhash64(key), own).cast("int").alias(f"{own}_block")
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block")
+        return rows.join(cells, "cell").select(*rows.columns, block, every)
 
     def best(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(vectors):
             return pd.DataFrame(columns=["query", "found", "score"], dtype=object)
         matrix, n = np.stack(vectors["vector"]).T, min(k, len(vectors))
-        tops, scores = [], []
+        askers, keys, least = queries["query"].to_numpy(), vectors["key"].to_numpy(), queries["least"].to_numpy()
+        hits = []
         for at in range(0, len(queries), QUERIES_AT_ONCE):
             products = np.stack(queries["vector"].iloc[at : at + QUERIES_AT_ONCE]) @ matrix
-            tops.append(np.argpartition(-products, n - 1, axis=1)[:, :n])
-            scores.append(np.take_along_axis(products, tops[-1], 1).ravel())
-        found = vectors["key"].to_numpy()[np.concatenate(tops).ravel()]
-        return pd.DataFrame({"query": np.repeat(queries["query"].to_numpy(), n), "found": found, "score": np.concatenate(scores)})
+            top = np.argpartition(-products, n - 1, axis=1)[:, :n]
+            scores = np.take_along_axis(products, top, 1)
+            row, column = np.nonzero(scores >= least[at : at + QUERIES_AT_ONCE, None])
+            hits.append((askers[at + row], keys[top[row, column]], scores[row, column]))
+        query, found, score = (pd.Series(np.concatenate(x), dtype=kind) for x, kind in zip(zip(*hits), (object, object, float)))
+        return pd.DataFrame({"query": query, "found": found, "score": score})
 
     keys = ["cell", "q_block", "s_block"]
     left, right = dealt(asked, "query", "q", "s"), dealt(stored, "key", "s", "q")
@@ -189,24 +201,25 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     sample = stored.sample(min(1.0, SAMPLE_ROWS / max(n, 1)), seed=1).select("vector").toPandas()["vector"]
     index = spark.sparkContext.broadcast(fit_index(np.stack(sample) if len(sample) else np.zeros((0, size or 1)), n, longest, k))
 
-    def in_cells(points: DataFrame, n_probes: int) -> DataFrame:
-        """A row for each of the ``n_probes`` cells of each table that a query visits; 0: for the cell that holds the vector."""
-
-        def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    own = np.stack(batch["vector"])
-                    tables, places = index.value.tables, index.value.asked(own) if n_probes else index.value.stored(own)
-                    codes = [(t.probes(places, n_probes) if n_probes else t.cells(places)[:, None]) + i for i, t in enumerate(tables)]
-                    yield pd.DataFrame({name: batch[name].to_numpy(), "vector": list(own), "cells": list(np.concatenate(codes, axis=1))})
+    def cells_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                places = index.value.stored(np.stack(batch["vector"]))
+                yield batch.assign(cells=list(np.column_stack([t.cells(places) + i for i, t in enumerate(index.value.tables)])))
 
-        name = points.columns[0]
-        cells = points.mapInPandas(hashed, f"{name} string, vector array<double>, cells array<long>")
-        return cells.select(name, "vector", F.explode("cells").alias("cell"))
+    def cells_to_visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                own = np.stack(batch["vector"])
+                places, n = index.value.asked(own), index.value.n_probes
+                cells = np.column_stack([t.probes(places, n) + i for i, t in enumerate(index.value.tables)])
+                yield batch.assign(least=index.value.least_scores(own, k + 1), cells=list(cells))
 
     queries = rows.where("asked").select("id", "key").distinct()
-    asked = queries.select("key").distinct().join(stored, "key").withColumnRenamed("key", "query").checkpoint()
-    found = _compare(in_cells(asked, index.value.n_probes), in_cells(stored, 0), k + 1)
+    asked = queries.select("key").distinct().join(stored, "key").withColumnRenamed("key", "query")
+    asked = asked.mapInPandas(cells_to_visit, "query string, vector array<double>, least double, cells array<long>").checkpoint()
+    indexed = stored.mapInPandas(cells_of, "key string, vector array<double>, cells array<long>")
+    found = _compare(asked.withColumn("cell", F.explode("cells")).drop("cells"), indexed.withColumn("cell", F.explode("cells")).drop("cells"), k + 1)
 
     def merged(found: DataFrame) -> DataFrame:
         """The k + 1 nearest ids of every query vector, itself among them."""
@@ -217,7 +230,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
 
     near = merged(found).checkpoint()
     enough = near.groupBy("query").count().where(F.col("count") > k).select("query")
-    rest = asked.join(enough, "query", "left_anti").withColumn("cell", F.lit(0))
+    rest = asked.join(enough, "query", "left_anti").drop("cells").withColumn("cell", F.lit(0))
     near = near.join(enough, "query", "left_semi").unionByName(merged(_compare(rest, stored.withColumn("cell", F.lit(0)), k + 1)))
     lists = near.groupBy("query").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "id"))).alias("near"))
     others = F.slice(F.filter("near", lambda x: x["id"] != F.col("query_id")), 1, k)
