@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tanklevel.llm import language_id, license_scan, nearest, packing, pii_scan, quality_rules, secret_scan, simhash_dedup, source_mixing
+from tanklevel.llm import (
+    language_id,
+    license_scan,
+    nearest,
+    packing,
+    pii_scan,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash_dedup,
+    source_mixing,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +72,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     return nearest.nearest_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from heuristics that vote on all of them."""
+    return quality_classifier.quality_scores(_documents(spark, data_dir))

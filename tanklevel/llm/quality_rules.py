@@ -74,15 +74,18 @@ def _characters(text: Column, pattern: str) -> Column:
 
 
 #: What the rules look at; each from the text (never null) and its words.  Other
-#: characters are neither letters nor white space; an echo repeats the word before it.
+#: characters are neither letters nor white space, and marks no digits either; an echo
+#: repeats the word before it.
 MEASURES: Mapping[str, Measure] = {
     "n_words": lambda text, words: F.size(words).cast("long"),
     "word_chars": lambda text, words: F.length(F.array_join(words, "")).cast("long"),
     "n_symbols": lambda text, words: _characters(text, r"[^#*$%&|<>]+"),
     "n_dup_lines": _repeated_lines,
     "n_repeat_words": lambda text, words: _words_in_repeated_windows(words),
+    "n_distinct": lambda text, words: F.size(F.array_distinct(words)).cast("long"),
     "n_lines": lambda text, words: F.size(F.split(text, "\n")).cast("long"),
     "n_other": lambda text, words: _characters(text, r"[\p{L} \t-\r]+"),
+    "n_marks": lambda text, words: _characters(text, r"[\p{L}\p{N} \t-\r]+"),
     "n_capitals": lambda text, words: _characters(text, r"\P{Lu}+"),
     "n_echoes": lambda text, words: F.size(F.filter(words, lambda w, i: (i > 0) & (F.get(words, i - 1) == w))).cast("long"),
 }
@@ -112,7 +115,7 @@ def rejected_by(order: Sequence[str], measure: Callable[[str], Column]) -> Colum
     return verdict
 
 
-def _judge(text: Column, body: Callable[[Callable[[str], Column]], Column]) -> Column:
+def with_measures(text: Column, body: Callable[[Callable[[str], Column]], Column]) -> Column:
     """``body`` with measures that are computed only where a rule asks for them."""
     return let(
         F.coalesce(text, F.lit("")),
@@ -130,7 +133,7 @@ def cascade_order(docs: DataFrame, text_col: str = "text", sample_rows: int = SA
         worth = {}
         for name, rule in RULES.items():
             began = time.perf_counter()
-            rejected = sample.agg(F.count_if(_judge(F.col("text"), rule))).first()[0]
+            rejected = sample.agg(F.count_if(with_measures(F.col("text"), rule))).first()[0]
             worth[name] = (rejected + 0.5) / rows / (time.perf_counter() - began)
         return sorted(RULES, key=lambda name: -worth[name])
     finally:
@@ -170,4 +173,4 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that no rule rejects, with the columns they came with."""
     order = cascade_order(docs, text_col)
-    return docs.where(_judge(F.col(text_col), lambda m: rejected_by(order, m)).isNull())
+    return docs.where(with_measures(F.col(text_col), lambda m: rejected_by(order, m)).isNull())
