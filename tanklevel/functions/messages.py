@@ -16,9 +16,12 @@ from tanklevel.settings import COUNT_HEADER, TIME_HEADER
 
 # Time text accepted in a message: date, time and an optional fraction of 1 to 9 digits.
 MESSAGE_TIME_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?\z"
 )
 
+# Closes the list in which a message is parsed, so that text after its object is noticed.
+END_MARK = "end-of-message"
+
 # Highest raw count an unsigned 16-bit reading can carry.
 MAX_COUNT = 65535
 
@@ -68,7 +71,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     cols = messages.columns
     text = F.when(F.is_valid_utf8("value"), F.col("value").cast("string"))
-    parsed = messages.select("*", F.try_parse_json(text).alias("_v"))
+    listed = messages.select("*", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))).alias("_list"))
+    alone = (F.try_variant_get("_list", "$[1]", "string") == END_MARK) & F.try_variant_get("_list", "$[2]", "variant").isNull()
+    parsed = listed.select(*cols, F.when(alone, F.try_variant_get("_list", "$[0]", "variant")).alias("_v"))
     fields = parsed.select(
         *cols, "_v",
         F.try_variant_get("_v", "$." + TIME_HEADER, "variant").alias("_tv"),

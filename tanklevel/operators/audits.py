@@ -98,17 +98,15 @@ def silent_devices(
     readings: DataFrame,
     first_day: str = "2024-12-01",
     last_day: str = "2025-02-28",
-    fitted_only: bool = True,
 ) -> DataFrame:
     """Registered sensors that were active on a day of the span but stored nothing that day.
 
     A device is active on day D when fitted before D ends and not retired before
-    D starts.  Spare probes (no vehicle) are left out when ``fitted_only``.
+    D starts.  Spare probes, which have no vehicle, count like any other.
     """
     d0, d1 = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
-    reg = devices if not fitted_only else devices.where(F.col("vehicle_code").isNotNull())
     days = F.explode(F.sequence(F.lit(d0), F.lit(d1))).alias("day")
-    active = reg.select(KEY, "vehicle_code", "installed_at", "retired_at", days).where(
+    active = devices.select(KEY, "vehicle_code", "installed_at", "retired_at", days).where(
         (F.col("installed_at") < midnight(F.date_add("day", 1)))
         & (F.col("retired_at").isNull() | (F.col("retired_at") > midnight("day")))
     )

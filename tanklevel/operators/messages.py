@@ -52,11 +52,13 @@ def block_budget(messages: DataFrame, budget: int = BROKEN_MESSAGE_BUDGET, block
 def replayed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose key and value repeat an earlier message, with the earliest copy.
 
-    The earliest copy per content is a partial aggregation; joining it back on
-    the content is a sort-merge join that adaptive execution splits when one
-    content is republished very often.
+    Contents are told apart by their SHA-256, so message bodies are not shuffled.
+    The earliest copy per content is a partial aggregation; joining it back is a
+    sort-merge join that adaptive execution splits when one content is republished
+    very often.
     """
-    content = F.struct("key", "value").alias("_content")
+    # A null key is not an empty one, so each part is hashed by itself.
+    content = F.struct(F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value")).alias("_content")
     pos = F.struct("broker_ts", "partition", "offset")
     first = messages.groupBy(content).agg(F.min(pos).alias("_first"))
     tagged = messages.select(content, pos.alias("_pos"), "partition", "offset").join(first, "_content")

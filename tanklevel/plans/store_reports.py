@@ -203,7 +203,7 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def levels_at_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request with the level at its target."""
     requests = distinct_requests(spark, data_dir).select("request_id", KEY, "target_ts")
-    readings = _readings(spark, data_dir).select(KEY, "ts", "analog_in1")
+    readings = _readings(spark, data_dir).select(KEY, "ts", "analog_in1", "ym")
     return lookup_targets(readings, requests).select("request_id", KEY, "target_ts", "fuel_level", "message")
 
 
@@ -364,8 +364,7 @@ seen AS (SELECT DISTINCT device_id, CAST(ts AS DATE) AS day FROM fuel_readings W
 SELECT t.device_id, t.vehicle_code, days.day
 FROM tank_devices t JOIN days
   ON t.installed_at < CAST(days.day + 1 AS TIMESTAMP) AND (t.retired_at IS NULL OR t.retired_at > CAST(days.day AS TIMESTAMP))
-WHERE t.vehicle_code IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.device_id = t.device_id AND s.day = days.day)"""
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.device_id = t.device_id AND s.day = days.day)"""
 
 UNREGISTERED_DEVICES_SQL = """WITH ids AS (
   SELECT device_id AS id, 'r' AS src FROM fuel_readings

@@ -17,7 +17,7 @@ from tanklevel.operators.messages import valid_readings
 from tanklevel.plans.topic_reports import DECODED_MESSAGES_SQL
 from tanklevel.settings import run_dir, tune_session
 from tanklevel.sources.store import STORE_SCHEMA, read_readings
-from tanklevel.sources.tables import SCHEMAS, read_table
+from tanklevel.sources.tables import SCHEMAS, read_table, stream_path
 from tanklevel.sources.topic import Topic, subscribe, table_topic
 from tanklevel.streaming import live, requests as serving
 from tanklevel.streaming.ingest import IngestTarget, start_ingest
@@ -87,13 +87,10 @@ def stream_level_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     tune_session(spark)
     base = run_dir(spark, "stream_level_answers")
     answers, ck = os.path.join(base, "answers"), os.path.join(base, "checkpoint")
-    reqs = (
-        spark.readStream.schema(SCHEMAS["level_requests"]).option("pathGlobFilter", "level_requests.parquet")
-        .parquet(data_dir)
-    )
+    reqs = spark.readStream.schema(SCHEMAS["level_requests"]).parquet(stream_path(data_dir, "level_requests"))
 
     def store() -> DataFrame:
-        return read_table(spark, data_dir, "fuel_readings").select(KEY, "ts", "analog_in1")
+        return read_table(spark, data_dir, "fuel_readings").select(KEY, "ts", "analog_in1", "ym")
 
     _run(lambda: serving.start_serving(reqs, store, answers, ck, available_now=True))
     return spark.read.parquet(answers).select(*serving.ANSWER_COLUMNS)
@@ -128,12 +125,12 @@ def load_new_workbooks(spark: SparkSession, data_dir: str, cutoff: str = "2025-0
     return published_rows(spark, topic)
 
 
-def backfill(spark: SparkSession, data_dir: str, base: str, max_broken: int | None = 1_000_000) -> str:
+def backfill(spark: SparkSession, data_dir: str, base: str, max_broken: int | None = None) -> str:
     """Workbooks -> messages -> ingest -> store.  Returns the store path.
 
     The load publishes each workbook once; the ingest stream then copies the
-    message folder into the store with the broken-message budget raised for
-    this load (negative counts pass cleaning but are refused as messages).
+    message folder into the store.  Negative counts pass cleaning but are refused
+    as messages; they go to the quarantine table and, however many, do not stop it.
     """
     books, cells = _workbook_tables(spark, data_dir)
     topic = Topic("files", os.path.join(base, "topic"))

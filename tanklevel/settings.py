@@ -57,13 +57,15 @@ def tune_session(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run or a test) a fresh temporary folder is created and
-    registered as the checkpoint folder.
+    Uses the session's ``spark.checkpoint.dir`` or checkpoint folder.  Where neither is
+    set, a local run gets a fresh temporary folder; a cluster, whose machines would each
+    write to their own disk, gets an error.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tanklevel-")
         sc.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tanklevel.settings import READINGS_TOPIC
-from tanklevel.sources.tables import SCHEMAS
+from tanklevel.sources.tables import SCHEMAS, stream_path
 
 MESSAGE_SCHEMA = SCHEMAS["topic_records"]
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "broker_ts", "timestamp_type"]
@@ -33,14 +33,13 @@ class Topic:
     """Where reading messages live.
 
     ``location`` is the bootstrap servers for ``kafka`` and a folder for
-    ``files``; ``file_glob`` narrows a ``files`` folder to matching file names.
+    ``files``.
     """
 
     kind: str
     location: str
     name: str = READINGS_TOPIC
     partitions: int = 8
-    file_glob: str | None = None
     options: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -78,8 +77,6 @@ def publish(messages: DataFrame, topic: Topic) -> None:
 
 def _file_reader(reader, topic: Topic):
     reader = reader.schema(MESSAGE_SCHEMA)
-    if topic.file_glob:
-        reader = reader.option("pathGlobFilter", topic.file_glob)
     return reader
 
 
@@ -125,4 +122,4 @@ def _from_kafka(raw: DataFrame) -> DataFrame:
 
 def table_topic(data_dir: str, table: str = "sensor_messages") -> Topic:
     """A ``files`` topic over a message table stored as ``<data_dir>/<table>.parquet``."""
-    return Topic("files", data_dir, file_glob=f"{table}.parquet")
+    return Topic("files", stream_path(data_dir, table))

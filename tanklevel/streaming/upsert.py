@@ -31,6 +31,7 @@ def merge_into(batch: DataFrame, path: str, keys: Sequence[str], partition_col:
     """Upsert ``batch`` (one row per key) into the table at ``path``."""
     spark = batch.sparkSession
     key = F.struct(*keys)
+    batch = batch.persist()
     if exists(spark, path):
         touched = batch.select(partition_col).distinct()
         existing = spark.read.schema(batch.schema).parquet(path).join(touched, partition_col, "left_semi")
@@ -40,6 +41,7 @@ def merge_into(batch: DataFrame, path: str, keys: Sequence[str], partition_col:
         merged = batch
     staging = os.path.join(path, "_staging", f"batch={batch_id}")
     merged.write.mode("overwrite").parquet(staging)
+    batch.unpersist()
     (
         spark.read.schema(batch.schema).parquet(staging)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
