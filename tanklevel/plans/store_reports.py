@@ -16,6 +16,7 @@ from tanklevel.functions.calibration import calibrate as calibrate_count
 from tanklevel.functions.timecols import cut_to_seconds, day_of, month_key, wall_to_instant
 from tanklevel.operators import audits, daily, sketches
 from tanklevel.operators.lookup import answer_columns, level_at_time, levels_at_targets as lookup_targets
+from tanklevel.operators.own_curves import own_litres
 from tanklevel.operators.smoothing import decayed_average as decay
 from tanklevel.settings import DEFAULT_TARGET, run_dir, tune_session
 from tanklevel.sources.store import read_readings, restrict_days, write_readings
@@ -50,6 +51,13 @@ def decayed_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(KEY, "ts", "analog_in1", "smoothed")
 
 
+def own_curve_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litres and smoothed level of every reading through its sensor's own calibration."""
+    readings = _readings(spark, data_dir).select(KEY, "ts", "analog_in1")
+    out = decay(own_litres(readings, read_table(spark, data_dir, "tank_calibrations")), "litres", "ts", keys=(KEY,))
+    return out.select(KEY, "ts", "analog_in1", "calibrated_at", "litres", "smoothed")
+
+
 def smoothed_series(spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
     r = restrict_days(_readings(spark, data_dir), first_day, last_day)
     return daily.smoothed_series(r.select(KEY, "ts", "analog_in1"))
@@ -263,6 +271,23 @@ SMOOTHED_SERIES_SQL = f"""SELECT device_id, ts, day, analog_in1, litres, level F
 
 DECAYED_AVERAGE_SQL = f"""SELECT device_id, ts, analog_in1, smoothed FROM ({SMOOTHED_READINGS_SQL})"""
 
+OWN_CURVE_LEVELS_SQL = """WITH p AS (
+  SELECT device_id, calibrated_at, analog_in1 AS c, avg(litres) AS l
+  FROM tank_calibrations WHERE analog_in1 IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT NULL, NULL, * FROM (VALUES (477, 70.0::DOUBLE), (2561, 40.0), (4464, 20.0), (5836, 0.0))),
+r AS (SELECT f.device_id, f.ts, f.analog_in1, c.device_id AS own, c.calibrated_at
+  FROM fuel_readings f ASOF LEFT JOIN (SELECT DISTINCT device_id, calibrated_at FROM p WHERE device_id IS NOT NULL) c
+  ON f.device_id = c.device_id AND f.ts >= c.calibrated_at),
+u AS (SELECT DISTINCT own, calibrated_at, analog_in1 AS x FROM r),
+e AS (SELECT own, u.calibrated_at, x,
+    max(c) FILTER (c <= x) AS c0, arg_max(l, c) FILTER (c <= x) AS l0, min(c) FILTER (c >= x) AS c1, arg_min(l, c) FILTER (c >= x) AS l1
+  FROM u JOIN p ON own IS NOT DISTINCT FROM p.device_id AND u.calibrated_at IS NOT DISTINCT FROM p.calibrated_at GROUP BY ALL),
+v AS (SELECT r.*, CASE WHEN c0 IS NULL THEN l1 WHEN c1 IS NULL OR c0 = c1 THEN l0 ELSE l0 + (l1 - l0) * (x - c0) / (c1 - c0) END AS litres,
+    exp(epoch_us(ts - date_trunc('day', ts)) / 3600e6) AS w
+  FROM r LEFT JOIN e ON r.own IS NOT DISTINCT FROM e.own AND r.calibrated_at IS NOT DISTINCT FROM e.calibrated_at AND r.analog_in1 = x)
+SELECT device_id, ts, analog_in1, calibrated_at, litres, sum(litres * w) OVER d / sum(w) OVER d AS smoothed FROM v
+WINDOW d AS (PARTITION BY device_id, CAST(ts AS DATE) ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 DAILY_LEVEL_SUMMARY_SQL = f"""WITH l AS ({SMOOTHED_READINGS_SQL})
 SELECT device_id, day, count(*) AS readings, arg_min(level, ts) AS first_level, arg_max(level, ts) AS last_level,
        min(level) AS min_level, max(level) AS max_level,

@@ -36,6 +36,8 @@ SCHEMAS: dict[str, str] = {
         "device_id STRING, vehicle_code STRING, sensor_model STRING, tank_litres DOUBLE, "
         "installed_at TIMESTAMP_NTZ, retired_at TIMESTAMP_NTZ, fitter_note STRING"
     ),
+    # Measured points of the sensors' own calibration curves.
+    "tank_calibrations": "point_id BIGINT, device_id STRING, calibrated_at TIMESTAMP_NTZ, litres INT, analog_in1 INT",
 }
 
 

@@ -15,6 +15,7 @@ CASES = {
     "localize_timestamps": (sr.localize_timestamps, sr.LOCALIZE_TIMESTAMPS_SQL),
     "smoothed_series": (sr.smoothed_series, sr.SMOOTHED_SERIES_SQL),
     "decayed_average": (sr.decayed_average, sr.DECAYED_AVERAGE_SQL),
+    "own_curve_levels": (sr.own_curve_levels, sr.OWN_CURVE_LEVELS_SQL),
     "daily_level_summary": (sr.daily_level_summary, sr.DAILY_LEVEL_SUMMARY_SQL),
     "monthly_level_summary": (sr.monthly_level_summary, sr.MONTHLY_LEVEL_SUMMARY_SQL),
     "earliest_reading": (sr.earliest_reading, sr.EARLIEST_READING_SQL),
