@@ -19,7 +19,7 @@ from tanklevel.settings import run_dir, tune_session
 from tanklevel.sources.store import STORE_SCHEMA, read_readings
 from tanklevel.sources.tables import SCHEMAS, read_table, stream_path
 from tanklevel.sources.topic import Topic, subscribe, table_topic
-from tanklevel.streaming import live, requests as serving
+from tanklevel.streaming import blocks, live, requests as serving
 from tanklevel.streaming.ingest import IngestTarget, start_ingest
 from tanklevel.streaming.loads import LoadState, load_workbooks, published_rows
 
@@ -48,6 +48,15 @@ def continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store).select(KEY, "ts", "analog_in1", "ym")
 
 
+def block_budget_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings of every block of messages that keeps the broken-message budget."""
+    tune_session(spark)
+    base = run_dir(spark, "block_budget_ingest")
+    _run(lambda: blocks.start_block_ingest(spark, table_topic(data_dir), base))
+    blocks.end_block_ingest(spark, base)
+    return spark.read.schema(blocks.STORED_SCHEMA).parquet(f"{base}/store").drop("batch")
+
+
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages with their topic position, via the exactly-once file sink."""
     tune_session(spark)
@@ -201,7 +210,12 @@ SELECT d.device_id, d.day, d.readings, d.last_ts,
 FROM d JOIN r ON r.k = d.k AND r.day = d.day
 GROUP BY d.device_id, d.day, d.readings, d.last_ts"""
 
+BLOCK_BUDGET_INGEST_SQL = f"""SELECT partition, "offset", decode(key) AS device_id, ts, analog_in1, CAST(year(ts) * 100 + month(ts) AS INTEGER) AS ym
+FROM (SELECT *, count(*) FILTER (NOT valid) OVER (PARTITION BY partition, "offset" // 1000) AS broken FROM ({DECODED_MESSAGES_SQL}))
+WHERE valid AND broken <= 10"""
+
 REFERENCE_CASES = {
+    "block_budget_ingest": (block_budget_ingest, BLOCK_BUDGET_INGEST_SQL),
     "continuous_ingest": (continuous_ingest, CONTINUOUS_INGEST_SQL),
     "topic_subscribe": (topic_subscribe, TOPIC_SUBSCRIBE_SQL),
     "message_stream_counts": (message_stream_counts, MESSAGE_STREAM_COUNTS_SQL),

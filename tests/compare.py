@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ["fuel_readings", "sensor_messages", "workbooks", "sheet_cells", "level_requests", "tank_devices", "events"]
+TABLES = ["fuel_readings", "sensor_messages", "workbooks", "sheet_cells", "level_requests", "tank_devices", "tank_calibrations", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
