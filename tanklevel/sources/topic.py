@@ -12,6 +12,7 @@ Two transports share one record shape (``key``, ``value``, ``topic``,
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tanklevel.settings import READINGS_TOPIC
 from tanklevel.sources.tables import SCHEMAS, stream_path
+from tanklevel.streaming.files import exists
 
 MESSAGE_SCHEMA = SCHEMAS["topic_records"]
 MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "broker_ts", "timestamp_type"]
@@ -47,12 +49,14 @@ class Topic:
             raise ValueError(f"unknown topic transport {self.kind!r}")
 
 
-def publish(messages: DataFrame, topic: Topic) -> None:
+def publish(messages: DataFrame, topic: Topic, publish_id: str | None = None) -> None:
     """Write messages (``key`` BINARY or null, ``value`` STRING or BINARY, optional
     ``headers``) to the topic.
 
     Each Spark task writes its own share, so publishing scales with the cluster;
-    the Kafka sink batches per partition with the producer settings above.
+    the Kafka sink batches per partition with the producer settings above.  In a
+    folder, what was once published in full under a ``publish_id`` is not published
+    again; Kafka can only promise that every message arrives at least once.
     """
     headers = F.col("headers") if "headers" in messages.columns else F.lit(None).cast(HEADERS_TYPE)
     out = messages.select(
@@ -64,15 +68,22 @@ def publish(messages: DataFrame, topic: Topic) -> None:
             writer = writer.option(k, v)
         writer.save()
         return
+    spark = messages.sparkSession
+    target = f"{topic.location}/publish={publish_id or uuid.uuid4().hex}"
+    if exists(spark, f"{target}/_SUCCESS"):
+        return
+    next_offset = 0
+    if exists(spark, topic.location):
+        next_offset = read_topic(spark, topic).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
     records = out.select(
         "key", "value", F.lit(topic.name).alias("topic"),
         F.pmod(F.xxhash64("key"), F.lit(topic.partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + next_offset).alias("offset"),
         F.current_timestamp().alias("broker_ts"),
         F.lit(0).alias("timestamp_type"),
         "headers",
     )
-    records.write.mode("append").parquet(topic.location)
+    records.write.mode("overwrite").parquet(target)
 
 
 def _file_reader(reader, topic: Topic):

@@ -4,15 +4,18 @@ Progress is kept per workbook in a ``done`` table beside the load's reports.
 A run takes the landed workbooks that are not done, resolves headers, cleans
 their rows, publishes every accepted reading as one message (key = sensor,
 record headers = file id and row number), writes the rejected rows and the
-per-workbook summary, and only then marks the workbooks done.  A run that fails
-before the mark leaves its workbooks pending, so the next run retries them;
-finished workbooks are never published again.
+per-workbook summary, and only then marks the workbooks done.
+
+A run that fails before the mark is taken up by the next one: runs are numbered by
+those finished, the workbooks of a run and their rows are fixed before anything is
+published, and all that a run writes lies under its number and is written once or
+replaced.  So every row is published once to a folder, and at least once to Kafka.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,31 +72,41 @@ def load_workbooks(
     topic: Topic,
     state: LoadState,
     landed_before: Column | None = None,
-) -> DataFrame:
-    """Publish the pending workbooks; return this run's per-workbook summary."""
-    run_id = uuid.uuid4().hex[:12]
+) -> None:
+    """Publish the pending workbooks and record what became of their rows."""
     pending = workbooks if landed_before is None else workbooks.where(landed_before)
+    finished = 0
     if exists(spark, state.done):
-        done = spark.read.schema(DONE_SCHEMA).parquet(state.done).select("file_id")
-        pending = pending.join(done, "file_id", "left_anti")
-    pending_cells = cells.join(pending.select("file_id"), "file_id", "left_semi")
-    headers = wb.header_resolution(pending, pending_cells)
+        done = spark.read.schema(DONE_SCHEMA).parquet(state.done)
+        finished = done.select("run_id").distinct().count()
+        pending = pending.join(done.select("file_id"), "file_id", "left_anti")
+    run_id = f"run-{finished}"
     # Classify once into a staging table of this run; every output reads it.
-    staging = os.path.join(state.root, "staging", f"run={run_id}")
-    wb.classify_rows(wb.scan_rows(pending, pending_cells, headers)).write.parquet(os.path.join(staging, "rows"))
-    headers.write.parquet(os.path.join(staging, "headers"))
+    staging = os.path.join(state.root, "staging", run_id)
+    resumed = exists(spark, os.path.join(staging, "headers", "_SUCCESS"))
+    if not resumed:
+        pending_cells = cells.join(pending.select("file_id"), "file_id", "left_semi")
+        headers = wb.header_resolution(pending, pending_cells)
+        wb.classify_rows(wb.scan_rows(pending, pending_cells, headers)).write.mode("overwrite").parquet(os.path.join(staging, "rows"))
+        headers.write.mode("overwrite").parquet(os.path.join(staging, "headers"))
     classified = spark.read.parquet(os.path.join(staging, "rows"))
     headers = spark.read.parquet(os.path.join(staging, "headers"))
-    publish(workbook_messages(wb.accepted_rows(classified)), topic)
-    wb.rejected_rows(classified).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(state.rejected)
-    summary = wb.load_summary(headers, classified).withColumn("run_id", F.lit(run_id))
-    summary.write.mode("append").parquet(state.summary)
-    this_run = spark.read.parquet(state.summary).where(F.col("run_id") == run_id)
-    wb.load_totals(this_run).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(state.totals)
-    marks = headers.select("file_id", "status", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("done_at"))
-    marks.write.mode("append").parquet(state.done)
-    remove_own(spark, staging)
-    return spark.read.parquet(state.summary).where(F.col("run_id") == run_id)
+
+    def record(rows: DataFrame, path: str) -> None:
+        rows = rows.withColumn("run_id", F.lit(run_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+
+    source = hashlib.sha256(state.root.encode()).hexdigest()[:12]
+    publish(workbook_messages(wb.accepted_rows(classified)), topic, f"{source}-{run_id}")
+    record(wb.rejected_rows(classified), state.rejected)
+    summary = wb.load_summary(headers, classified)
+    record(summary, state.summary)
+    record(wb.load_totals(summary), state.totals)
+    # One mark without a file closes a run that found none.
+    marks = headers.select("file_id", "status").unionByName(spark.createDataFrame([(None, "finished")], "file_id long, status string"))
+    record(marks.withColumn("done_at", F.current_timestamp()), state.done)
+    if not resumed:
+        remove_own(spark, staging)
 
 
 def published_rows(spark: SparkSession, topic: Topic) -> DataFrame:
