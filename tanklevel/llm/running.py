@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of one key that one task sorts, about.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 10_000
 
 
 def running_total(rows: DataFrame, key: str, value: str, order: list[str], largest: int, name: str) -> DataFrame:
