@@ -92,7 +92,8 @@ def _features(text: Column) -> Column:
 def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
     """Per document: id, ``votes`` by labeller, ``score`` (0 to 1) and ``kept`` (a score of at least a half)."""
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    filled = texts.where(F.col("text").rlike(r"[^ \t-\r]")).withColumn("votes", votes(F.col("text")))
+    with_words = texts.where(F.col("text").rlike(r"[^ \t-\r]"))
+    filled = with_words.withColumn("votes", votes(F.col("text")))
     patterns = filled.groupBy("votes").count().collect()
     empty = texts.where(~F.col("text").rlike(r"[^ \t-\r]")).select(
         id_col, F.lit(None).cast("array<int>").alias("votes"), F.lit(0.0).alias("score"), F.lit(False).alias("kept")
@@ -104,7 +105,8 @@ def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     labels = texts.sparkSession.createDataFrame([(row["votes"], float(p)) for row, p in zip(patterns, good)], "votes array<int>, good double")
 
     hashing, scaling = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="counts"), Normalizer(inputCol="counts", outputCol="features")
-    sample = filled.sample(min(1.0, sample_texts / total), seed=1).join(F.broadcast(labels), "votes")
+    sample = with_words.sample(min(1.0, sample_texts / total), seed=1).withColumn("votes", votes(F.col("text")))
+    sample = sample.join(F.broadcast(labels), "votes")
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight"))))
     prepared = scaling.transform(hashing.transform(sample.select(_features(F.col("text")).alias("words"), "good")))
     training = prepared.select("features", sides.alias("side")).select("features", "side.*").where("weight > 0.001").persist()
