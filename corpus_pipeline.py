@@ -1,7 +1,8 @@
 """Raw documents to packed training sequences, one written table per stage.
 
 Documents that a quality rule rejects go; of near copies one stays; secrets are masked;
-the rest is put into an order that keeps every source at its target share, and packed.
+the rest is put into an order that keeps every source at its target share, and packed
+so that the sequences, read by number, keep it too.
 Every stage takes (spark, docs, data_dir) and works on all that the stage before kept.
 All but the last return the columns of ``documents``.
 """
@@ -31,7 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    return packing.pack_in_training_order(docs)
 
 
 STAGES = [

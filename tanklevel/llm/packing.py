@@ -7,6 +7,10 @@ groups of alike sequences at a time.  The result is a short list of placements,
 pieces of this length with these ranks go to those sequences at this offset", by which
 every piece finds its place from its length and rank.
 
+Documents can also be packed in an order of training that keeps every source at its target
+share.  Stretches of that order are then packed one by one, so that a sequence only holds
+documents that stand close together in it.
+
 A null text counts as empty, and an empty one still has its end id.  Repeated rows are
 documents of their own.  An empty table gives an empty result.
 """
@@ -16,6 +20,7 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -26,12 +31,18 @@ from pyspark.sql import functions as F
 
 from tanklevel.llm.running import running_total
 from tanklevel.llm.shipping import ship_package
+from tanklevel.llm.source_mixing import BLOCK_CHARS, mix_sources
 from tanklevel.llm.tokenizing import word_tokenizer
 from tanklevel.settings import work_dir
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Blocks of the training order that are packed together, at least; longer stretches leave less padding.
+STRETCH_BLOCKS = 64
+STEP_SLOTS = 16
+#: Documents that one task packs together, about.
+STRETCH_DOCS = 5_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -62,7 +73,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
 
 def place_lengths(counts: Mapping[int, int], capacity: int) -> np.ndarray:
-    """Placements for ``counts`` pieces of each length.
+    """Placements for ``counts`` pieces of each length, by length and rank.
 
     One row for pieces of one length with consecutive ranks: length, first rank, first
     sequence, number of sequences, offset.  The pieces go to the sequences in turn, and
@@ -91,7 +102,16 @@ def place_lengths(counts: Mapping[int, int], capacity: int) -> np.ndarray:
                 heapq.heappush(unfilled, (used + layers * length, first, n))
             rank += put
             left -= put
-    return np.array(placed, np.int64).reshape(-1, 5)
+    table = np.array(placed, np.int64).reshape(-1, 5)
+    return table[np.lexsort((table[:, 1], table[:, 0]))]
+
+
+def find_places(placements: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of pieces by their length and their rank among those of that length."""
+    lengths, first_rank, first, n, used = placements.T
+    i = np.searchsorted((lengths << 44) + first_rank, (length << 44) + rank, "right") - 1
+    layer, nth = np.divmod(rank - first_rank[i], n[i])
+    return first[i] + nth, used[i] + layer * length
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -99,25 +119,23 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     work_dir(pieces.sparkSession)
     pieces = pieces.checkpoint()
     counts = {row[0]: row[1] for row in pieces.groupBy("length").count().collect()}
-    table = place_lengths(counts, capacity)
-    table = table[np.lexsort((table[:, 1], table[:, 0]))]
-    placements = pieces.sparkSession.sparkContext.broadcast(table)
+    placements = pieces.sparkSession.sparkContext.broadcast(place_lengths(counts, capacity))
     order = [c for c in pieces.columns if c != "length"]
     ranked = running_total(pieces.withColumn("_one", F.lit(1)), "length", "_one", order, max(counts.values(), default=0), "_rank")
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        length, rank, first, n, used = placements.value.T
-        keys = (length << 44) + rank
         for batch in batches:
-            own, place = batch["length"].to_numpy(), batch.pop("_rank").to_numpy()
-            i = np.searchsorted(keys, (own << 44) + place, "right") - 1
-            layer, nth = np.divmod(place - rank[i], n[i])
-            yield batch.assign(sequence_id=first[i] + nth, offset=used[i] + layer * own)
+            sequence, offset = find_places(placements.value, batch["length"].to_numpy(), batch.pop("_rank").to_numpy())
+            yield batch.assign(sequence_id=sequence, offset=offset)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     return ranked.select(*pieces.columns, "_rank").mapInPandas(assign, f"{fields}, sequence_id long, offset long")
 
 
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every token of every document, packed: one row per piece.
@@ -125,5 +143,50 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder that the
     environment variable TOKENIZER_DIR names.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(token_pieces(docs, path, id_col, text_col, capacity), capacity)
+    return pack(token_pieces(docs, tokenizer_path or _default_tokenizer(), id_col, text_col, capacity), capacity)
+
+
+def _stretches(order: DataFrame) -> DataFrame:
+    """``order`` (_own, _at) with ``_stretch``, which rises with the slots; crowded ones are split at random."""
+    spark = order.sparkSession
+    order = order.withColumn("_step", F.floor(F.col("_at.slot") / STEP_SLOTS))
+    steps = order.groupBy("_step").agg(F.size(F.collect_set("_at.slot")).alias("blocks"), F.count("*").alias("docs")).toPandas().sort_values("_step")
+    stretch = (steps["blocks"].cumsum() - steps["blocks"]) // STRETCH_BLOCKS
+    parts = steps["docs"].groupby(stretch).sum() // STRETCH_DOCS + 1
+    first = parts.cumsum() - parts
+    rows = list(zip(steps["_step"].tolist(), stretch.map(first).tolist(), stretch.map(parts).tolist()))
+    table = F.broadcast(spark.createDataFrame(rows, "_step long, _first long, _parts long"))
+    return order.join(table, "_step").select("_own", "_at", (F.col("_first") + F.pmod(F.xxhash64("_own"), "_parts")).alias("_stretch"))
+
+
+def pack_in_training_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, tokenizer_path: str | None = None,
+                           id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                           capacity: int = SEQUENCE_TOKENS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Like :func:`pack_documents`, with sequences numbered so that every source keeps its target share.
+
+    ``weights`` are those of :func:`~tanklevel.llm.source_mixing.mix_sources`.  Rows that
+    share an id must be copies; each is packed.
+    """
+    spark = docs.sparkSession
+    work_dir(spark)
+    order = mix_sources(docs, weights, id_col, source_col, text_col, block_chars)
+    order = order.groupBy(F.col(id_col).alias("_own")).agg(F.min(F.struct("slot", "place")).alias("_at")).checkpoint()
+    pieces = token_pieces(docs, tokenizer_path or _default_tokenizer(), id_col, text_col, capacity)
+    placed = pieces.join(_stretches(order), F.col(id_col).eqNullSafe(F.col("_own")))
+    placed = placed.select(*pieces.columns, F.col("_at.slot").alias("_slot"), F.col("_at.place").alias("_place"), "_stretch")
+
+    def pack_stretch(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["_slot", "_place", id_col, "start"]).drop(columns=["_slot", "_place"])
+        length = rows["length"].to_numpy()
+        rank = rows.groupby("length").cumcount().to_numpy()
+        sequence, offset = find_places(place_lengths(Counter(length.tolist()), capacity), length, rank)
+        middle = np.bincount(sequence, length * np.arange(len(rows))) / np.bincount(sequence, length)
+        number = np.argsort(np.argsort(middle, kind="stable"))
+        return rows.assign(sequence_id=number[sequence], offset=offset)
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
+    packed = placed.groupBy("_stretch").applyInPandas(pack_stretch, f"{fields}, _stretch long, sequence_id long, offset long").checkpoint()
+    sizes = packed.groupBy("_stretch").agg((F.max("sequence_id") + 1).alias("n")).toPandas().sort_values("_stretch")
+    rows = list(zip(sizes["_stretch"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist()))
+    starts = F.broadcast(spark.createDataFrame(rows, "_stretch long, _start long"))
+    return packed.join(starts, "_stretch").select(*pieces.columns, (F.col("sequence_id") + F.col("_start")).alias("sequence_id"), "offset")
