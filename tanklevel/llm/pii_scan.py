@@ -7,7 +7,9 @@ and rises if a fitting word ("call", "card", ...) stands within 40 characters be
 
 Patterns are possessive and begin only where a run of their characters does, so that
 time grows with the text's length whatever it holds.  Matches are leftmost and do not
-overlap within a kind; one that fails its check is dropped, not shortened.
+overlap within a kind; one that fails its check is dropped, not shortened.  Only accounts
+of countries whose length is not known here are tried up to each word's end, since a
+capitalised word or a number after them looks like more of the account.
 
 Null texts count as empty and have no spans.  Rows are judged one by one, so repeated
 rows get the same result.  Positions count code points; ends are exclusive.
@@ -54,6 +56,27 @@ def _mod_97(match: Column) -> Column:
     return let(F.replace(match, F.lit(" "), F.lit("")), lambda p: F.length(p).between(15, 34) & let(moved(p), lambda a: rest(a) == 1))
 
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT", 26: "IS TR",
+    27: "FR GR IT MC MR SM", 28: "AL AZ CY DO GT HU LB PL", 29: "BR PS QA UA", 30: "JO KW MU", 31: "MT",
+}
+_OF_KNOWN_LENGTH = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+_KNOWN_COUNTRY = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+_ACCOUNT = rf"(?:{_OF_KNOWN_LENGTH}|(?!{_KNOWN_COUNTRY})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}})"
+
+
+def _account(match: Column) -> Column:
+    """The account that ``match`` begins with: all of it, or up to the last word's end where the check holds."""
+
+    def up_to_a_word(words: Column) -> Column:
+        parts = F.transform(F.sequence(F.size(words), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(words, 1, n), " "))
+        return F.coalesce(F.get(F.filter(parts, _mod_97), F.lit(0)), match)
+
+    return F.when(match.rlike(f"^(?:{_KNOWN_COUNTRY})"), match).otherwise(let(F.split(match, " "), up_to_a_word))
+
+
 class Kind(NamedTuple):
     name: str
     needs: str  # no match without this character; empty: any
@@ -62,6 +85,7 @@ class Kind(NamedTuple):
     weight: float
     context: str
     base: bool = True
+    part: Callable[[Column], Column] | None = None  # what of a match, from its start, is the span; None: all
 
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -81,8 +105,8 @@ KINDS = (
         lambda m: F.length(_digits(m)).between(9, 15), 0.6, "phone|call|tel|mobile|cell|fax|contact|whatsapp",
     ),
     Kind(
-        "iban", "", r"(?=[A-Z])(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-        _mod_97, 0.9, "iban|account|bank|transfer|konto|compte|cuenta", base=False,
+        "iban", "", rf"(?=[A-Z])(?<![A-Za-z0-9]){_ACCOUNT}(?![A-Za-z0-9])",
+        _mod_97, 0.9, "iban|account|bank|transfer|konto|compte|cuenta", base=False, part=_account,
     ),
 )
 
@@ -93,15 +117,15 @@ def spans_of(text: Column, kind: Kind) -> Column:
     Positions follow from the lengths of the matches and of the gaps between them.
     """
 
-    def located(matches: Column, gaps: Column) -> Column:
+    def located(matches: Column, parts: Column, gaps: Column) -> Column:
         def step(so_far: Column, i: Column) -> Column:
             start = so_far["at"] + F.length(gaps[i])
-            end = start + F.length(matches[i])
-            return F.struct(end.alias("at"), F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end"), i.alias("i"))).alias("spans"))
+            span = F.struct(start.alias("start"), (start + F.length(parts[i])).alias("end"), i.alias("i"))
+            return F.struct((start + F.length(matches[i])).alias("at"), F.array_append(so_far["spans"], span).alias("spans"))
 
         nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,i:int>>").alias("spans"))
         every = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), nothing, step, lambda x: x["spans"])
-        return F.filter(every, lambda x: kind.valid(matches[x["i"]]))
+        return F.filter(every, lambda x: kind.valid(parts[x["i"]]))
 
     def score(span: Column) -> Column:
         begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
@@ -109,12 +133,15 @@ def spans_of(text: Column, kind: Kind) -> Column:
         near = before.rlike(rf"(?i)(?<![a-z])(?:{kind.context})")
         return F.when(near, (1 + kind.weight) / 2).otherwise(kind.weight)
 
-    def scored(matches: Column) -> Column:
-        spans = let(F.split(text, kind.pattern), lambda gaps: located(matches, gaps))
+    def scored(matches: Column, parts: Column) -> Column:
+        spans = let(F.split(text, kind.pattern), lambda gaps: located(matches, parts, gaps))
         found = F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), score(x).alias("score")))
-        return F.when(F.exists(matches, kind.valid), found)
+        return F.when(F.exists(parts, kind.valid), found)
+
+    def judged(matches: Column) -> Column:
+        return let(F.transform(matches, kind.part), lambda parts: scored(matches, parts)) if kind.part else scored(matches, matches)
 
-    found = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), scored)
+    found = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), judged)
     if kind.needs:
         found = F.when(F.contains(text, F.lit(kind.needs)), found)
     return F.coalesce(found, F.array().cast(SPAN))

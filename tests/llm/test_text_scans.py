@@ -92,6 +92,18 @@ def test_bank_accounts_and_context(spark):
     assert float(rows[1]["scores"]) > float(rows[0]["scores"])
 
 
+def test_bank_accounts_end_where_other_words_follow(spark):
+    body = "00400174401001050486"  # made-up account of a country without a known length
+    check = 98 - int(f"{body}{ord('D') - 55}{ord('Z') - 55}00") % 97
+    accounts = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", f"DZ{check:02}{body}"]
+    texts = [f"{account} {word}" for account in accounts for word in ("Please", "PLEASE PAY", "250 EUR", "GB82WEST12345698765432", "please", "A")]
+    rows = pii_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        account = next(a for a in accounts if text.startswith(a))
+        assert row["spans"].split(",")[0] == f"iban:0:{len(account)}", text
+    assert [row["spans"].count("iban") for row in rows[:12]] == [1, 1, 1, 2, 1, 1] * 2
+
+
 def test_license_needs_the_whole_key_phrase(spark):
     texts = ["GNU General Public License, version 3", "gnu general private license version 3", "Permission is hereby granted, free of charge, to any person obtaining a copy of it"]
     rows = license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
