@@ -19,6 +19,7 @@ import math
 import os
 import re
 from collections.abc import Iterator, Mapping
+from itertools import combinations
 from pathlib import Path
 from typing import NamedTuple
 
@@ -74,11 +75,19 @@ def _alphabet(character: str) -> int:
     return 26 if character.isascii() and character.isalpha() else 33 if character.isascii() else 100
 
 
+def _joint_alphabets(value: str) -> list[tuple[frozenset[int], float]]:
+    """Every choice of the alphabets in ``value``, with the logarithm of its characters."""
+    own = sorted({_alphabet(c) for c in value})
+    choices = (c for n in range(1, len(own) + 1) for c in combinations(own, n))
+    return [(frozenset(choice), math.log10(sum(choice))) for choice in choices]
+
+
 def guess_cost(value: str, ranks: Mapping[str, int]) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` takes.
 
     ``ranks`` are places of lower-case words in a list by frequency, from 1.  Each
-    segment beyond single brute-force characters doubles the guesses.
+    segment other than brute force doubles the guesses.  A span tried by brute force costs
+    the joint alphabet of all its characters for each of them.
     """
     low = value.lower()
     if len(low) != len(value):
@@ -88,10 +97,14 @@ def guess_cost(value: str, ranks: Mapping[str, int]) -> float:
         years_only = match.end() - match.start() == 4
         dates.setdefault(match.end(), []).append((match.start(), math.log10(YEARS * (1 if years_only else 365))))
     cost = [0.0]
+    known = 0.0  # cost up to here where no brute force comes last
+    alphabets = _joint_alphabets(value)
+    brute = [math.inf] * len(alphabets)
     repeat = walk = 0  # where the runs that reach this character began
     for end in range(1, len(value) + 1):
         i = end - 1
-        best = cost[i] + math.log10(_alphabet(value[i]))
+        own, best = _alphabet(value[i]), math.inf
+        brute = [min(before, known) + each if own in joint else math.inf for before, (joint, each) in zip(brute, alphabets)]
         if i and value[i] != value[i - 1]:
             repeat = i
         if i and (low[i - 1], low[i]) not in WALK_STEPS:
@@ -106,7 +119,8 @@ def guess_cost(value: str, ranks: Mapping[str, int]) -> float:
             if rank := ranks.get(low[start:end]):
                 capitals = 1 if value[start:end] == low[start:end] else 2
                 best = min(best, cost[start] + math.log10(2 * rank * capitals))
-        cost.append(best)
+        known = best
+        cost.append(min(known, *brute))
     return cost[-1]
 
 

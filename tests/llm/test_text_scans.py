@@ -9,7 +9,7 @@ import pytest
 from tanklevel.llm.license_scan import BASE_PHRASES, license_report
 from tanklevel.llm.pii_scan import pii_report
 from tanklevel.llm.quality_rules import keep_good, quality_report
-from tanklevel.llm.secret_scan import guess_cost, mask_secrets, secret_report, word_ranks
+from tanklevel.llm.secret_scan import SECRET_GUESSES, guess_cost, mask_secrets, secret_report, word_ranks
 
 
 def measures(text):
@@ -116,6 +116,14 @@ def test_guessing_cost_tells_secrets_from_words():
     assert max(guess_cost(value, ranks) for value in cheap) < 10 < guess_cost("xK9#qLz2vP", ranks)
 
 
+def test_short_random_passwords_are_secrets():
+    ranks = word_ranks()
+    random = ["k7f2m9x4", "8h3vq1zd", "4827k19x", "t5m2p8k"]  # made-up passwords
+    assert min(guess_cost(value, ranks) for value in random) >= SECRET_GUESSES
+    stand_ins = ["your_password", "example123", "changeme1", "user_name", "xxxxxxxx", "********", "12345678", "none", "string"]
+    assert max(guess_cost(value, ranks) for value in stand_ins) < SECRET_GUESSES
+
+
 def test_masking_replaces_only_secrets(spark, odd_docs, no_docs):
     texts = ["password = 'xK9#qLz2vP!' and password = changeme", "token: abcdef0123456789abcdef", None]  # made-up credentials
     rows = mask_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
