@@ -8,7 +8,9 @@ compared by exact inner products.
 
 Slot widths and the number of cells to visit are fitted on a bounded sample of the vectors,
 so that :data:`RECALL` of the sample's own neighbours are found.  The number of directions
-grows with the logarithm of the table, which keeps cells equally full.  A query that finds
+grows with the logarithm of the table, which keeps cells equally full; where more than
+:data:`MOST_PROBES` of them would have to be visited, it is lowered until fewer, fuller
+cells are enough.  A query that finds
 fewer vectors than the sample shows there to be is compared with all.
 
 Equal vectors are searched once and share their neighbours; of each, only the ``k + 1``
@@ -108,30 +110,31 @@ class Index(NamedTuple):
 
 def fit_index(sample: np.ndarray, rows: int, longest: float, k: int, seed: int = 1) -> Index:
     """Tables for ``rows`` vectors like those of ``sample``."""
-    n_directions = max(0, round(math.log(max(rows, 1) / CELL_ROWS) / math.log(2 * WIDTH)))
     index = Index(sample, longest, [], 1)
-    if not n_directions or len(sample) < 2:
-        return index._replace(tables=[Table(np.zeros((sample.shape[1] + 1, 0)), np.zeros(0), np.zeros(0))])
+    n_directions = max(0, round(math.log(max(rows, 1) / CELL_ROWS) / math.log(2 * WIDTH))) if len(sample) > 1 else 0
     random = np.random.default_rng(seed)
     queries = sample[:SAMPLE_QUERIES]
     products = queries @ sample.T
     np.fill_diagonal(products, -np.inf)
     near = np.argsort(-products, axis=1)[:, : min(k, len(sample) - 1)]
     stored, asked = index.stored(sample), index.asked(queries)
-    found = np.full(near.shape, MOST_PROBES)
-    for _ in range(TABLES):
-        directions = np.linalg.qr(random.normal(size=(stored.shape[1], min(n_directions, stored.shape[1]))))[0]
-        spread = (stored @ directions).std(axis=0)
-        directions = directions / (WIDTH * np.where(spread > 0, spread, 1))
-        apart = (stored[near] @ directions - (asked @ directions)[:, None]).std(axis=(0, 1))
-        table = Table(directions, random.uniform(size=directions.shape[1]), np.maximum(apart, 1e-3))
-        index.tables.append(table)
-        probes, cells = table.probes(asked, MOST_PROBES), table.cells(stored)[near]
-        for i, row in enumerate(probes):
-            order = np.argsort(row, kind="stable")
-            at = order[np.minimum(np.searchsorted(row, cells[i], sorter=order), len(row) - 1)]
-            found[i] = np.minimum(found[i], np.where(row[at] == cells[i], at, MOST_PROBES))
-    return index._replace(n_probes=min(int(np.quantile(found, RECALL)) + 1, MOST_PROBES))
+    for n in range(min(n_directions, stored.shape[1]), 0, -1):
+        tables, found = [], np.full(near.shape, MOST_PROBES)
+        for _ in range(TABLES):
+            directions = np.linalg.qr(random.normal(size=(stored.shape[1], n)))[0]
+            spread = (stored @ directions).std(axis=0)
+            directions = directions / (WIDTH * np.where(spread > 0, spread, 1))
+            apart = (stored[near] @ directions - (asked @ directions)[:, None]).std(axis=(0, 1))
+            table = Table(directions, random.uniform(size=n), np.maximum(apart, 1e-3))
+            tables.append(table)
+            probes, cells = table.probes(asked, MOST_PROBES), table.cells(stored)[near]
+            for i, row in enumerate(probes):
+                order = np.argsort(row, kind="stable")
+                at = order[np.minimum(np.searchsorted(row, cells[i], sorter=order), len(row) - 1)]
+                found[i] = np.minimum(found[i], np.where(row[at] == cells[i], at, MOST_PROBES))
+        if (found < MOST_PROBES).mean() >= RECALL:
+            return index._replace(tables=tables, n_probes=min(int(np.quantile(found, RECALL)) + 1, MOST_PROBES))
+    return index._replace(tables=[Table(np.zeros((sample.shape[1] + 1, 0)), np.zeros(0), np.zeros(0))])
 
 
 def _usable(vector: Column) -> Column:

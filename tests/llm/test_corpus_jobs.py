@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tanklevel.llm.components import connected_components
 from tanklevel.llm.language_id import learn_languages, predict_languages
-from tanklevel.llm.nearest import nearest_vectors
+from tanklevel.llm.nearest import RECALL, fit_index, nearest_vectors
 from tanklevel.llm.packing import pack, pack_documents
 from tanklevel.llm.quality_classifier import posterior, quality_scores
 from tanklevel.llm.running import running_total
@@ -165,6 +165,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found.query_id.nunique() == 100 and hits >= 0.9 * 2000
 
 
+def test_cells_of_a_huge_table_still_hold_the_neighbours():
+    sample = np.random.default_rng(0).normal(size=(1000, 32))
+    index = fit_index(sample, 10**10, np.linalg.norm(sample, axis=1).max(), 20)
+    products = sample[:50] @ sample.T
+    np.fill_diagonal(products, -np.inf)
+    near = np.argsort(-products, axis=1)[:, :20]
+    stored, asked = index.stored(sample), index.asked(sample[:50])
+    visited = [(t.cells(stored)[near][:, :, None] == t.probes(asked, index.n_probes)[:, None, :]).any(axis=2) for t in index.tables]
+    assert np.any(visited, axis=0).mean() >= RECALL - 0.02
+
+
 def test_few_vectors_are_all_returned(spark):
     rows = [(i, [1.0, float(i)]) for i in range(5)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
