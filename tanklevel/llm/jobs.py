@@ -15,7 +15,9 @@ from tanklevel.llm import (
     quality_rules,
     secret_scan,
     simhash_dedup,
+    source_divergence,
     source_mixing,
+    substring_dedup,
 )
 
 
@@ -77,3 +79,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from heuristics that vote on all of them."""
     return quality_classifier.quality_scores(_documents(spark, data_dir))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the passages that an earlier one holds."""
+    return substring_dedup.remove_repeats(_documents(spark, data_dir))
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source lies from the others' and its language's."""
+    return source_divergence.source_divergence(_documents(spark, data_dir))
