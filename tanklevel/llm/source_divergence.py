@@ -36,23 +36,21 @@ PARTS = 1_000_000_000
 #: Entries of the term index in one block, about.
 BLOCK_ENTRIES = 100_000
 #: Counts that a task holds before it passes them on.
-HELD_COUNTS = 200_000
+HELD_COUNTS = 400_000
 #: Bytes of a text that are split at once.
 PIECE_BYTES = 1 << 22
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
-def count_terms(text: bytes) -> Counter[bytes]:
+def terms_in_pieces(text: bytes) -> Iterator[list[bytes]]:
     """Terms of a UTF-8 text: runs of ASCII letters and non-ASCII characters, A-Z in lower case."""
-    counts: Counter[bytes] = Counter()
     rest = b""
     for at in range(0, len(text), PIECE_BYTES):
         piece = rest + text[at : at + PIECE_BYTES].translate(_LETTERS)
         cut = len(piece) if at + PIECE_BYTES >= len(text) else piece.rfind(b" ") + 1
-        counts.update(piece[:cut].split())
+        yield piece[:cut].split()
         rest = piece[cut:]
-    return counts
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -60,26 +58,34 @@ def term_counts(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[tuple[str, str, bytes], list[int]] = {}
+        held: dict[tuple[str, str], tuple[Counter[bytes], Counter[bytes]]] = {}
+        size = 0
 
-        def passed_on() -> pd.DataFrame:
-            rows = [(lang, source, term.decode(), *n) for (lang, source, term), n in held.items()]
+        def passed_on() -> Iterator[pd.DataFrame]:
+            for (lang, source), (times, documents) in held.items():
+                found = pd.DataFrame({"term": list(times), "times": list(times.values()), "documents": [documents[term] for term in times]})
+                yield found.assign(lang=lang, source=source)
             held.clear()
-            return pd.DataFrame(rows, columns=["lang", "source", "term", "times", "documents"])
 
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"], strict=True):
-                for term, times in count_terms(bytes(text)).items():
-                    n = held.setdefault((lang, source, term), [0, 0])
-                    n[0] += times
-                    n[1] += 1
-                if len(held) > HELD_COUNTS:
-                    yield passed_on()
-        yield passed_on()
+                times, documents = held.setdefault((lang, source), (Counter(), Counter()))
+                size -= len(times)
+                found: set[bytes] = set()
+                for terms in terms_in_pieces(bytes(text)):
+                    times.update(terms)
+                    found.update(terms)
+                documents.update(found)
+                size += len(times)
+                if size > HELD_COUNTS:
+                    yield from passed_on()
+                    size = 0
+        yield from passed_on()
 
     texts = docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
-    parts = texts.mapInPandas(counted, "lang string, source string, term string, times long, documents long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))
+    parts = texts.mapInPandas(counted, "lang string, source string, term binary, times long, documents long")
+    parts = parts.groupBy("lang", "source", F.col("term").cast("string").alias("term"))
+    return parts.agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))
 
 
 def _share(times: Column, total: Column, terms: Column) -> Column:

@@ -53,4 +53,5 @@ def test_no_documents_give_no_distances(no_docs):
 
 def test_long_texts_are_counted_whole(monkeypatch):
     monkeypatch.setattr(sd, "PIECE_BYTES", 7)
-    assert sd.count_terms("Word wOrd, éclair".encode() * 9) == Counter({b"word": 10, "éclair".encode(): 1, "éclairword".encode(): 8, }) 
+    pieces = sd.terms_in_pieces("Word wOrd, éclair ".encode() * 9)
+    assert Counter(term.decode() for terms in pieces for term in terms) == {"word": 18, "éclair": 9}
