@@ -59,17 +59,27 @@ def load_lag_report(readings: DataFrame, zone: str = SENSOR_ZONE) -> DataFrame:
     )
 
 
-def clock_fault_readings(readings: DataFrame, stale_days: int = 60, zone: str = SENSOR_ZONE) -> DataFrame:
-    """Readings whose clock is ahead of their arrival, or more than ``stale_days`` behind it."""
+def _with_fault(readings: DataFrame, stale_days: int, zone: str) -> DataFrame:
+    """Readings with ``fault``: ``ahead`` or ``stale``, null where the clock can be trusted."""
     ahead_by = instant_micros(wall_to_instant("ts", zone)) - instant_micros("ingested_at")
     fault = (
         F.when(ahead_by > 0, F.lit("ahead"))
         .when(-ahead_by > F.lit(stale_days * 86_400 * 1_000_000), F.lit("stale"))
     )
-    out = readings.withColumn("fault", fault).where(F.col("fault").isNotNull())
+    return readings.withColumn("fault", fault)
+
+
+def clock_fault_readings(readings: DataFrame, stale_days: int = 60, zone: str = SENSOR_ZONE) -> DataFrame:
+    """Readings whose clock is ahead of their arrival, or more than ``stale_days`` behind it."""
+    out = _with_fault(readings, stale_days, zone).where(F.col("fault").isNotNull())
     return out.select(KEY, "ts", "analog_in1", "ingested_at", "load_id", "fault")
 
 
+def without_clock_faults(readings: DataFrame, stale_days: int = 60, zone: str = SENSOR_ZONE) -> DataFrame:
+    """The readings that :func:`clock_fault_readings` doesn't report."""
+    return _with_fault(readings, stale_days, zone).where(F.col("fault").isNull()).drop("fault")
+
+
 def late_row_impact(readings: DataFrame, tau: float = DECAY_SECONDS, zone: str = SENSOR_ZONE) -> DataFrame:
     """Per sensor-day with rows stored after the day ended: end-of-day level with
     and without those rows."""

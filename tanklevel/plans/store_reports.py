@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tanklevel.functions.calibration import calibrate as calibrate_count
 from tanklevel.functions.timecols import cut_to_seconds, day_of, month_key, wall_to_instant
-from tanklevel.operators import audits, daily, sketches
+from tanklevel.operators import as_known, audits, daily, kalman, refuels, sketches
 from tanklevel.operators.lookup import answer_columns, level_at_time, levels_at_targets as lookup_targets
 from tanklevel.operators.own_curves import own_litres
 from tanklevel.operators.smoothing import decayed_average as decay
@@ -215,6 +215,12 @@ def levels_at_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_targets(readings, requests).select("request_id", KEY, "target_ts", "fuel_level", "message")
 
 
+def answers_when_asked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every logged request was told when it came in, beside today's answer."""
+    readings = _readings(spark, data_dir).select(KEY, "ts", "analog_in1", "ym", "ingested_at")
+    return as_known.answers_when_asked(readings, distinct_requests(spark, data_dir))
+
+
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target day: requests, answered, no-data and unknown-sensor counts.
 
@@ -231,6 +237,25 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- whole histories
+
+
+def refuel_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refuelling of the fleet, found in readings whose clocks can be trusted."""
+    readings = audits.without_clock_faults(_readings(spark, data_dir))
+    return refuels.refuel_events(readings, read_table(spark, data_dir, "tank_devices"))
+
+
+def kalman_level_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level and standard deviation by a Kalman filter at every reading time."""
+    return kalman.kalman_levels(_readings(spark, data_dir))
+
+
+def kalman_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the process noise whose filter best predicts the next measurement."""
+    return kalman.kalman_tuning(_readings(spark, data_dir))
+
+
 # ------------------------------------------------------------- reference SQL
 #
 # Independent statements of what the jobs above return, written for DuckDB over
@@ -365,6 +390,21 @@ FROM fuel_readings
 WHERE epoch_us(ts AT TIME ZONE 'Asia/Tehran') > epoch_us(ingested_at)
    OR epoch_us(ingested_at) - epoch_us(ts AT TIME ZONE 'Asia/Tehran') > 5184000e6"""
 
+_ANSWERED_SQL = """SELECT q.request_id, arg_min(a.ts, a.ts) AS at
+  FROM q JOIN r a ON a.k = q.k AND a.day = q.day AND a.ts >= q.second AND {known} GROUP BY 1"""
+_LEVELS_SQL = """SELECT t.request_id, round_even(sum(b.litres * exp(-(epoch_us(t.at) - epoch_us(b.ts)) / 3600e6))
+    / sum(exp(-(epoch_us(t.at) - epoch_us(b.ts)) / 3600e6)) * 100, 0) / 100 AS level
+  FROM t{n} t JOIN q USING (request_id) JOIN r b ON b.k = q.k AND b.day = q.day AND b.ts <= t.at AND {known} GROUP BY 1"""
+ANSWERS_WHEN_ASKED_SQL = f"""WITH r AS (SELECT coalesce(device_id, '') AS k, ts, CAST(ts AS DATE) AS day, ingested_at, {LITRES_SQL} AS litres FROM fuel_readings),
+q AS (SELECT DISTINCT *, coalesce(device_id, '') AS k, date_trunc('second', target_ts) AS second, CAST(target_ts AS DATE) AS day FROM level_requests),
+t1 AS ({_ANSWERED_SQL.format(known="a.ingested_at <= q.requested_at")}), t2 AS ({_ANSWERED_SQL.format(known="true")}),
+l1 AS ({_LEVELS_SQL.format(n=1, known="b.ingested_at <= q.requested_at")}), l2 AS ({_LEVELS_SQL.format(n=2, known="true")})
+SELECT q.request_id, device_id, target_ts, requested_at,
+  coalesce(l1.level, 0) AS level_then, CASE WHEN l1.level IS NULL THEN 'No Valid Data Available' END AS message_then,
+  coalesce(l2.level, 0) AS level_now, CASE WHEN l2.level IS NULL THEN 'No Valid Data Available' END AS message_now,
+  l1.level IS DISTINCT FROM l2.level AS changed
+FROM q LEFT JOIN l1 USING (request_id) LEFT JOIN l2 USING (request_id)"""
+
 LATE_ROW_IMPACT_SQL = f"""WITH r AS (
   SELECT device_id, coalesce(device_id, '') AS k, ts, CAST(ts AS DATE) AS day, {LITRES_SQL} AS litres,
          epoch_us(ingested_at) > epoch_us(CAST(CAST(ts AS DATE) + 1 AS TIMESTAMP) AT TIME ZONE 'Asia/Tehran') AS late
