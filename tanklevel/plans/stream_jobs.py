@@ -30,10 +30,10 @@ def _run(start) -> None:
     start().awaitTermination()
 
 
-def ingest_topic(spark: SparkSession, topic: Topic, base: str, max_broken: int | None) -> str:
-    """Ingest a topic into a store under ``base``; returns the store path."""
+def ingest_topic(spark: SparkSession, topic: Topic, base: str, max_broken: int | None, store: str | None = None) -> str:
+    """Ingest a topic into ``store``, else into one under ``base``; returns the store path."""
     target = IngestTarget(
-        store=os.path.join(base, "store"), quarantine=os.path.join(base, "quarantine"),
+        store=store or os.path.join(base, "store"), quarantine=os.path.join(base, "quarantine"),
         checkpoint=os.path.join(base, "checkpoint"), max_broken=max_broken,
     )
     _run(lambda: start_ingest(spark, topic, target, available_now=True))
@@ -134,7 +134,7 @@ def load_new_workbooks(spark: SparkSession, data_dir: str, cutoff: str = "2025-0
     return published_rows(spark, topic)
 
 
-def backfill(spark: SparkSession, data_dir: str, base: str, max_broken: int | None = None) -> str:
+def backfill(spark: SparkSession, data_dir: str, base: str, max_broken: int | None = None, store: str | None = None) -> str:
     """Workbooks -> messages -> ingest -> store.  Returns the store path.
 
     The load publishes each workbook once; the ingest stream then copies the
@@ -144,7 +144,7 @@ def backfill(spark: SparkSession, data_dir: str, base: str, max_broken: int | No
     books, cells = _workbook_tables(spark, data_dir)
     topic = Topic("files", os.path.join(base, "topic"))
     load_workbooks(spark, books, cells, topic, LoadState(os.path.join(base, "state")))
-    store = ingest_topic(spark, topic, os.path.join(base, "ingest"), max_broken=max_broken)
+    store = ingest_topic(spark, topic, os.path.join(base, "ingest"), max_broken=max_broken, store=store)
     ranges = read_readings(spark, store).groupBy(KEY).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     ranges.write.mode("overwrite").parquet(os.path.join(base, "stored_ranges"))
     return store
@@ -160,14 +160,11 @@ def end_to_end_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     answer every logged request over the combined store."""
     tune_session(spark)
     base = run_dir(spark, "end_to_end_levels")
-    wb_store = backfill(spark, data_dir, os.path.join(base, "backfill"))
-    topic_store = ingest_topic(spark, table_topic(data_dir), os.path.join(base, "ingest"), max_broken=None)
-    cols = [KEY, "ts", "analog_in1"]
-    combined = (
-        read_table(spark, data_dir, "fuel_readings").select(*cols)
-        .unionByName(read_readings(spark, wb_store).select(*cols))
-        .unionByName(read_readings(spark, topic_store).select(*cols))
-    )
+    store = os.path.join(base, "store")
+    backfill(spark, data_dir, os.path.join(base, "backfill"), store=store)
+    ingest_topic(spark, table_topic(data_dir), os.path.join(base, "ingest"), max_broken=None, store=store)
+    cols = [KEY, "ts", "analog_in1", "ym"]
+    combined = read_table(spark, data_dir, "fuel_readings").select(*cols).unionByName(read_readings(spark, store).select(*cols))
     requests = read_table(spark, data_dir, "level_requests").dropDuplicates(["request_id"])
     answers = levels_at_targets(combined, requests.select("request_id", KEY, "target_ts"))
     return answers.select("request_id", KEY, "target_ts", "fuel_level", "message")

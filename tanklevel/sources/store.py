@@ -3,23 +3,41 @@
 Layout: ``<root>/ym=<yyyymm>/load_id=<id>/part-*.parquet``.  Rows are range
 partitioned on ``(ym, ts)`` and sorted by time inside every file, so Parquet
 min/max statistics on ``ts`` skip row groups for a day range, and the ``ym``
-predicate prunes whole month folders.  Writing a load again overwrites only that
-load's folders (dynamic partition overwrite), so a replayed write is harmless.
-Only raw counts are stored; litres and levels are derived at read time.
+predicate prunes whole month folders.  Only raw counts are stored; litres and
+levels are derived at read time.
+
+Writing a load again replaces it.  Folders of months that it still reaches are
+overwritten (dynamic partition overwrite), so a replayed write is harmless.  For the
+others, every write records which months its loads reach; readers go by a load's last
+record and pass over folders that an earlier one left behind.  No file of an earlier
+run is removed.
+
+:func:`compact` rewrites the store into few large files per month.  They form a new
+version, which takes effect in the moment its list of months is complete; until then,
+also after a stop, readers see the version before.  Loads written later lie beside the
+compacted months and take the place of their rows there.  Don't compact while loads are
+being written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tanklevel.functions.timecols import month_key
+from tanklevel.functions.timecols import epoch_micros, month_key
 from tanklevel.sources.tables import SCHEMAS
+from tanklevel.streaming.files import children, exists
 
 STORE_SCHEMA = SCHEMAS["fuel_readings"]
+RECORD_SCHEMA = "load_id STRING, ym INT, written BIGINT"
+#: Rows that a compacted file holds, about.
+FILE_ROWS = 5_000_000
+#: A month is cut into files between slots of so many seconds.
+SLOT_SECONDS = 600
 STORE_COLUMNS = ["device_id", "ts", "analog_in1", "ym", "load_id", "ingested_at"]
 
 
@@ -39,6 +57,17 @@ def prepare_rows(readings: DataFrame, load_id: str | None = None) -> DataFrame:
     return out.select(*STORE_COLUMNS)
 
 
+def current_version(spark: SparkSession, path: str) -> int:
+    """Number of the compaction in force, 0 if there was none."""
+    versions = [int(name) for name in children(spark, f"{path}/_versions") if exists(spark, f"{path}/_versions/{name}/months/_SUCCESS")]
+    return max(versions, default=0)
+
+
+def _folders(path: str, version: int) -> tuple[str, str]:
+    """Where a version keeps loads, and the record of their writes."""
+    return (f"{path}/_versions/{version}/loads", f"{path}/_versions/{version}/writes") if version else (path, f"{path}/_writes")
+
+
 def write_readings(readings: DataFrame, path: str, load_id: str | None = None) -> None:
     """Append readings to the store, replacing any earlier write of the same loads.
 
@@ -48,6 +77,8 @@ def write_readings(readings: DataFrame, path: str, load_id: str | None = None) -
     several tasks, since the boundaries are sampled from the data; every file
     is time-sorted.
     """
+    spark = readings.sparkSession
+    loads, record = _folders(path, current_version(spark, path))
     rows = prepare_rows(readings, load_id)
     (
         rows.repartitionByRange("ym", "load_id", "ts")
@@ -55,8 +86,46 @@ def write_readings(readings: DataFrame, path: str, load_id: str | None = None) -
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ym", "load_id")
-        .parquet(path)
+        .parquet(loads)
     )
+    reached = rows.select("load_id", "ym").distinct().withColumn("written", F.lit(time.time_ns()))
+    reached.coalesce(1).write.mode("append").parquet(record)
+
+
+def _current_loads(spark: SparkSession, loads: str, record: str) -> DataFrame:
+    """Rows of loads, without the folders that only an earlier write of a load reached."""
+    rows = spark.read.schema(STORE_SCHEMA).parquet(loads)
+    if not exists(spark, record):
+        return rows
+    writes = spark.read.schema(RECORD_SCHEMA).parquet(record)
+    last = writes.groupBy("load_id").agg(F.max("written").alias("last"))
+    left_behind = writes.groupBy("load_id", "ym").agg(F.max("written").alias("written")).join(last, "load_id").where("written < last")
+    return rows.join(left_behind.select("load_id", "ym"), ["load_id", "ym"], "left_anti") if not left_behind.isEmpty() else rows
+
+
+def _months(spark: SparkSession, path: str, version: int) -> list[tuple[int, str]]:
+    """Months of a version with the folder that holds their files."""
+    rows = spark.read.schema("ym INT, folder STRING").parquet(f"{path}/_versions/{version}/months").collect()
+    return [(row["ym"], row["folder"]) for row in rows]
+
+
+def _compacted_files(spark: SparkSession, path: str, months: list[tuple[int, str]]) -> DataFrame:
+    schema = f"{STORE_SCHEMA}, file_no INT"
+    rows = spark.createDataFrame([], schema)
+    for folder in sorted({folder for _, folder in months}):
+        held = [ym for ym, of in months if of == folder]
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{path}/{folder}").where(F.col("ym").isin(held)))
+    return rows
+
+
+def compacted_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Rows in compacted files with the file's number in its month, without loads written again since."""
+    version = current_version(spark, path)
+    rows = _compacted_files(spark, path, _months(spark, path, version) if version else [])
+    _, record = _folders(path, version)
+    if version and exists(spark, record):
+        rows = rows.join(spark.read.schema(RECORD_SCHEMA).parquet(record).select("load_id").distinct(), "load_id", "left_anti")
+    return rows.select(*STORE_COLUMNS, "file_no")
 
 
 def read_readings(
@@ -70,8 +139,52 @@ def read_readings(
     The ``ym`` predicate prunes month partitions; the ``ts`` range is pushed to
     the Parquet scan.  The schema is declared, never inferred.
     """
-    df = spark.read.schema(STORE_SCHEMA).parquet(path)
-    return restrict_days(df, first_day, last_day).select(*STORE_COLUMNS)
+    version = current_version(spark, path)
+    loads, record = _folders(path, version)
+    parts = []
+    if not version or exists(spark, loads):
+        parts.append(_current_loads(spark, loads, record).select(*STORE_COLUMNS))
+    if version:
+        parts.append(compacted_readings(spark, path).select(*STORE_COLUMNS))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return restrict_days(rows, first_day, last_day)
+
+
+def _versioned_months(spark: SparkSession, path: str, folder: str) -> list[tuple[int, str]]:
+    """Months that a compaction has written to its folder."""
+    return [(int(name.removeprefix("ym=")), folder) for name in children(spark, f"{path}/{folder}") if name.startswith("ym=")]
+
+
+def compact(spark: SparkSession, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Rewrite every month that loads were written to since the last compaction.
+
+    A month of ``n`` rows gets ``n // file_rows + 1`` files at the most, cut by time and
+    sorted by it.  Months that nothing changed keep their files.
+    """
+    version = current_version(spark, path)
+    loads, record = _folders(path, version)
+    if version and not exists(spark, loads):
+        return
+    # A stopped compaction leaves its number used.
+    new = max((int(name) for name in children(spark, f"{path}/_versions")), default=0) + 1
+    rows = read_readings(spark, path)
+    kept = []
+    if version:
+        months = _months(spark, path, version)
+        again = spark.read.schema(RECORD_SCHEMA).parquet(record)
+        replaced = _compacted_files(spark, path, months).join(again.select("load_id").distinct(), "load_id", "left_semi")
+        changed = {row["ym"] for row in again.select("ym").union(replaced.select("ym")).distinct().collect()}
+        kept = [(ym, folder) for ym, folder in months if ym not in changed]
+        rows = rows.where(F.col("ym").isin(sorted(changed)))
+    rows = rows.withColumn("slot", F.floor(epoch_micros("ts") / (SLOT_SECONDS * 1_000_000)))
+    earlier = Window.partitionBy("ym").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = rows.groupBy("ym", "slot").agg(F.count("*").alias("n"))
+    file_no = (F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / file_rows) + 1).cast("int")
+    files = rows.join(slots.select("ym", "slot", file_no.alias("file_no")), ["ym", "slot"]).select(*STORE_COLUMNS, "file_no")
+    folder = f"_versions/{new}/data"
+    files.repartition("ym", "file_no").sortWithinPartitions("ym", "file_no", "ts").write.partitionBy("ym", "file_no").parquet(f"{path}/{folder}")
+    months = kept + _versioned_months(spark, path, folder)
+    spark.createDataFrame(months, "ym INT, folder STRING").coalesce(1).write.parquet(f"{path}/_versions/{new}/months")
 
 
 def restrict_days(df: DataFrame, first_day=None, last_day=None) -> DataFrame:

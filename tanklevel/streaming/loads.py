@@ -9,13 +9,14 @@ per-workbook summary, and only then marks the workbooks done.
 A run that fails before the mark is taken up by the next one: runs are numbered by
 those finished, the workbooks of a run and their rows are fixed before anything is
 published, and all that a run writes lies under its number and is written once or
-replaced.  So every row is published once to a folder, and at least once to Kafka.
+replaced.  Workbooks landed since then follow in the same call.  So every row is published once to a folder, and at least once to Kafka.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,10 +106,49 @@ def load_workbooks(
     # One mark without a file closes a run that found none.
     marks = headers.select("file_id", "status").unionByName(spark.createDataFrame([(None, "finished")], "file_id long, status string"))
     record(marks.withColumn("done_at", F.current_timestamp()), state.done)
-    if not resumed:
+    if resumed:
+        # The run kept to the workbooks it had started with; go on with those landed since.
+        load_workbooks(spark, workbooks, cells, topic, state, landed_before)
+    else:
         remove_own(spark, staging)
 
 
+def missing_messages(expected: DataFrame, topic_messages: DataFrame) -> DataFrame:
+    """Per distinct key and value of ``expected``: how often it is ``expected``, ``found`` and still lacking."""
+    wanted = expected.groupBy("key", "value").agg(F.count("*").alias("expected"))
+    there = topic_messages.groupBy(F.col("key").alias("_key"), F.col("value").alias("_value")).agg(F.count("*").alias("found"))
+    both = wanted.join(there, F.col("key").eqNullSafe(F.col("_key")) & (F.col("value") == F.col("_value")), "left")
+    found = F.coalesce("found", F.lit(0))
+    return both.select("key", "value", "expected", found.alias("found"), F.greatest(F.col("expected") - found, F.lit(0)).alias("published"))
+
+
+def recover_load(spark: SparkSession, workbooks: DataFrame, cells: DataFrame, topic: Topic, state: LoadState) -> DataFrame:
+    """Finish a load that stopped half way and left no marks; returns what it found and published.
+
+    Messages say nothing of their file or row, so the topic is compared with the accepted
+    rows of all workbooks as multisets: each key and value is published as often as it is
+    lacking.  A recovery that stops compares anew when it is run again, whatever the one
+    before got done, and one that finds nothing lacking publishes nothing.  The workbooks
+    are marked done last.
+    """
+    finished = spark.read.schema(DONE_SCHEMA).parquet(state.done).select("run_id").distinct().count() if exists(spark, state.done) else 0
+    run = os.path.join(state.root, "recovery", uuid.uuid4().hex)
+    headers = wb.header_resolution(workbooks, cells)
+    accepted = wb.accepted_rows(wb.classify_rows(wb.scan_rows(workbooks, cells, headers)))
+    found = spark.createDataFrame([], "key binary, value string")
+    if topic.kind == "kafka" or exists(spark, topic.location):
+        found = read_topic(spark, topic).select("key", F.col("value").cast("string").alias("value"))
+    # Compared once: what is published next must not change the figures.
+    missing_messages(workbook_messages(accepted), found).write.parquet(run)
+    report = spark.read.parquet(run)
+    lacking = report.where("published > 0")
+    if not lacking.isEmpty():
+        publish(lacking.select("key", "value", F.explode(F.sequence(F.lit(1).cast("long"), "published"))), topic)
+    marks = headers.select("file_id", "status", F.current_timestamp().alias("done_at"), F.lit(f"run-{finished}").alias("run_id"))
+    marks.write.mode("append").partitionBy("run_id").parquet(state.done)
+    return report
+
+
 def published_rows(spark: SparkSession, topic: Topic) -> DataFrame:
     """Messages published by workbook loads, with their sheet row."""
     msgs = read_topic(spark, topic, with_headers=True)

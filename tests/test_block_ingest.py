@@ -1,8 +1,10 @@
 """Only blocks that keep the budget are stored, also when they arrive in parts or twice."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tanklevel.streaming.blocks import STORED_SCHEMA, end_block_ingest, settle_blocks
+from tanklevel.sources.topic import Topic
+from tanklevel.streaming.blocks import STORED_SCHEMA, end_block_ingest, settle_blocks, start_block_ingest
 
 GOOD = '{"ServerDateTime":"2025-01-07 13:23:23.000","AnalogIN1":4114}'
 
@@ -25,3 +27,17 @@ def test_a_bad_block_holds_up_no_other(spark, tmp_path):
     assert sorted(row["offset"] for row in stored.collect()) == list(range(1010, 2500))
     assert [(row["block"], row["broken"]) for row in spark.read.parquet(f"{base}/refused").collect()] == [(0, 11)]
     assert spark.read.parquet(f"{base}/quarantine").count() == 10
+
+
+def test_blocks_with_missing_offsets_are_judged_while_the_stream_runs(spark, tmp_path):
+    base = str(tmp_path)
+    gaps = messages(spark, 0, 6000).where("offset % 8 = 0 AND offset != 2000")
+    for batch_id in range(6):
+        settle_blocks(gaps.where(F.floor(F.col("offset") / 1000) == batch_id), batch_id, base)
+    stored = spark.read.schema(STORED_SCHEMA).parquet(f"{base}/store")
+    judged = {row["offset"] for row in stored.collect()}
+    assert judged == {offset for offset in range(16, 3000, 8) if offset not in (1000, 1008, 2000)}
+    end_block_ingest(spark, base)
+    assert stored.sparkSession.read.schema(STORED_SCHEMA).parquet(f"{base}/store").count() == 6000 // 8 - 5
+    with pytest.raises(ValueError):
+        start_block_ingest(spark, Topic("files", base), base)
