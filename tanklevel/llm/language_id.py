@@ -8,7 +8,9 @@ The probabilities are learnt by expectation-maximisation from the words of a sam
 labelled texts, :data:`SAMPLE_TEXTS` a language or so.  Predictions look at the text only,
 and at all of it.
 
-Words are runs of letters, lower-cased; those over 32 letters count as several.  A text
+Words are runs of letters, lower-cased.  The probability of a long one is too small for a
+number, so those over :data:`PLAIN_LETTERS` letters are summed as logarithms; nothing is
+learnt from them.  A text
 that is null or has no letter is ``und`` with score 0, and so is every text if there were
 no labelled ones.  Rows are judged one by one, so repeated rows get the same result.
 """
@@ -16,6 +18,7 @@ no labelled ones.  Rows are judged one by one, so repeated rows get the same res
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import batched, chain
 from typing import NamedTuple
@@ -35,7 +38,8 @@ SAMPLE_TEXTS = 500
 LEARNING_ROUNDS = 3
 UNKNOWN_LANGUAGE = "und"
 
-LETTERS = regex.compile(r"\p{L}{1,32}")
+LETTERS = regex.compile(r"\p{L}+")
+PLAIN_LETTERS = 32
 WORD_START = "▁"
 #: Stands for letters that the vocabulary lacks.
 UNKNOWN_LETTER = "?"
@@ -86,6 +90,16 @@ class Lattice:
             reach[self.end[a:b][new]] = np.add.reduceat(ways, new)
         return reach
 
+    def forward_logs(self, logs: np.ndarray) -> np.ndarray:
+        """As :meth:`forward`, from and to logarithms."""
+        reach = np.full((self.last[-1] + 1, logs.shape[1]), -np.inf)
+        reach[self.first] = 0
+        for a, b in zip(self.levels, self.levels[1:]):
+            ways = reach[self.start[a:b]] + logs[self.piece[a:b]]
+            new = np.flatnonzero(np.diff(self.end[a:b], prepend=-1))
+            reach[self.end[a:b][new]] = np.logaddexp.reduceat(ways, new)
+        return reach
+
     def expected(self, likely: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, by language, if word i was seen ``counts[i]`` times."""
         reach = self.forward(likely)
@@ -129,7 +143,7 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str | None = None, tex
     sample = rows.sampleBy("lang", {x: min(1.0, sample_texts / n) for x, n in texts.items()}, seed=1)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS.pattern), F.lit(0))).alias("word")
     counts = F.array(*[F.count_if(F.col("lang") == x) for x in languages])
-    words = sample.select("lang", word).groupBy("word").agg(counts.alias("counts")).persist()
+    words = sample.select("lang", word).where(F.length("word") <= PLAIN_LETTERS).groupBy("word").agg(counts.alias("counts")).persist()
     try:
         for _ in range(LEARNING_ROUNDS):
             used = {row["cell"]: row["used"] for row in _expected_uses(words, model).collect()}
@@ -170,10 +184,14 @@ class _Scorer:
         split = [LETTERS.findall(text.lower()) if text else [] for text in texts]
         if len(self.known) > MAX_WORDS:
             self.known, self.logs = {}, self.logs[:0]
-        if new := list(set().union(*split).difference(self.known)):
+        unseen = sorted(set().union(*split).difference(self.known), key=len)
+        short = bisect_right(unseen, PLAIN_LETTERS, key=len)
+        for new in filter(None, (unseen[:short], unseen[short:])):
             lattice = Lattice(new, self.finder, self.lengths)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.logs = np.concatenate([self.logs, np.log(lattice.forward(self.model.likely)[lattice.last])])
+            plain = len(new[-1]) <= PLAIN_LETTERS
+            logs = np.log(lattice.forward(self.model.likely)) if plain else lattice.forward_logs(np.log(self.model.likely))
+            self.logs = np.concatenate([self.logs, logs[lattice.last]])
         for words in split:
             if not words or not self.model.languages:
                 yield UNKNOWN_LANGUAGE, 0.0

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from tanklevel.llm.columns import let
 
+#: Values that are summed up in one run.
+RUN_LENGTH = 256
 CONTEXT_CHARS = 40
 SPAN = "array<struct<start:int,end:int,score:double>>"
 
@@ -111,32 +113,50 @@ KINDS = (
 )
 
 
+def _running_sums(values: Column) -> Column:
+    """Sum of every value and those before it.
+
+    Appending to an array copies it, so sums are first formed in short runs, then over the
+    runs' totals.
+    """
+
+    def sums(xs: Column) -> Column:
+        nothing = F.array().cast("array<int>")
+        return F.aggregate(xs, nothing, lambda so_far, x: F.array_append(so_far, x + F.coalesce(F.try_element_at(so_far, F.lit(-1)), F.lit(0))))
+
+    def joined(runs: Column) -> Column:
+        totals = sums(F.transform(runs, lambda run: F.coalesce(F.try_element_at(run, F.lit(-1)), F.lit(0))))
+        return let(totals, lambda t: F.flatten(F.transform(runs, lambda run, i: F.transform(run, lambda x: x + F.coalesce(F.get(t, i - 1), F.lit(0))))))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(RUN_LENGTH))
+    return let(F.transform(starts, lambda at: sums(F.slice(values, at, F.lit(RUN_LENGTH)))), joined)
+
+
 def spans_of(text: Column, kind: Kind) -> Column:
     """Valid spans of one kind with their scores, by start.
 
-    Positions follow from the lengths of the matches and of the gaps between them.
+    Positions follow from the lengths of the matches and of the gaps between them.  Context
+    is what lies between a match and the one two before it.
     """
 
-    def located(matches: Column, parts: Column, gaps: Column) -> Column:
-        def step(so_far: Column, i: Column) -> Column:
-            start = so_far["at"] + F.length(gaps[i])
-            span = F.struct(start.alias("start"), (start + F.length(parts[i])).alias("end"), i.alias("i"))
-            return F.struct((start + F.length(matches[i])).alias("at"), F.array_append(so_far["spans"], span).alias("spans"))
-
-        nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,i:int>>").alias("spans"))
-        every = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), nothing, step, lambda x: x["spans"])
-        return F.filter(every, lambda x: kind.valid(parts[x["i"]]))
-
-    def score(span: Column) -> Column:
-        begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, begin + 1, span["start"] - begin)
-        near = before.rlike(rf"(?i)(?<![a-z])(?:{kind.context})")
+    def score(matches: Column, gaps: Column, i: Column) -> Column:
+        before = F.concat(F.coalesce(F.get(gaps, i - 1), F.lit("")), F.coalesce(F.get(matches, i - 1), F.lit("")), gaps[i])
+        near = F.right(before, F.lit(CONTEXT_CHARS)).rlike(rf"(?i)(?<![a-z])(?:{kind.context})")
         return F.when(near, (1 + kind.weight) / 2).otherwise(kind.weight)
 
+    def located(matches: Column, parts: Column, gaps: Column) -> Column:
+        def spans(ends: Column) -> Column:
+            def span(i: Column) -> Column:
+                start = ends[i] - F.length(matches[i])
+                return F.struct(start.alias("start"), (start + F.length(parts[i])).alias("end"), score(matches, gaps, i).alias("score"))
+
+            valid = F.filter(F.sequence(F.lit(0), F.size(matches) - 1), lambda i: kind.valid(parts[i]))
+            return F.transform(valid, span)
+
+        return let(_running_sums(F.transform(matches, lambda m, i: F.length(gaps[i]) + F.length(m))), spans)
+
     def scored(matches: Column, parts: Column) -> Column:
-        spans = let(F.split(text, kind.pattern), lambda gaps: located(matches, parts, gaps))
-        found = F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), score(x).alias("score")))
-        return F.when(F.exists(parts, kind.valid), found)
+        return F.when(F.exists(parts, kind.valid), let(F.split(text, kind.pattern), lambda gaps: located(matches, parts, gaps)))
 
     def judged(matches: Column) -> Column:
         return let(F.transform(matches, kind.part), lambda parts: scored(matches, parts)) if kind.part else scored(matches, matches)
