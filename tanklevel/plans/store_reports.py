@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tanklevel.functions.calibration import calibrate as calibrate_count
 from tanklevel.functions.timecols import cut_to_seconds, day_of, month_key, wall_to_instant
 from tanklevel.operators import as_known, audits, daily, kalman, refuels, sketches
-from tanklevel.operators.lookup import answer_columns, level_at_time, levels_at_targets as lookup_targets
+from tanklevel.operators.lookup import answer_columns, level_at_time, levels_at_targets as lookup_targets, levels_from_sums, readings_of_asked_months
 from tanklevel.operators.own_curves import own_litres
 from tanklevel.operators.smoothing import decayed_average as decay
 from tanklevel.settings import DEFAULT_TARGET, run_dir, tune_session
-from tanklevel.sources.store import read_readings, restrict_days, write_readings
+from tanklevel.sources.store import read_readings, read_sums, restrict_days, write_readings, write_sums
 from tanklevel.sources.tables import read_table, table_path
 
 KEY = "device_id"
@@ -215,6 +215,22 @@ def levels_at_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_targets(readings, requests).select("request_id", KEY, "target_ts", "fuel_level", "message")
 
 
+def level_rollup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Sums of every load, sensor and quarter hour, kept so that level lookups needn't read whole days.
+
+    Every logged request is answered from them; the answers are written to ``answers``
+    in ``path``, by default a new folder under the work folder.
+    """
+    path = path or run_dir(spark, "level_rollup")
+    readings = _readings(spark, data_dir)
+    write_sums(readings, path)
+    requests = distinct_requests(spark, data_dir).select("request_id", KEY, "target_ts")
+    sums = readings_of_asked_months(read_sums(spark, path), requests, "target_ts")
+    rows = readings_of_asked_months(readings.select(KEY, "ts", "analog_in1", "ym"), requests, "target_ts")
+    levels_from_sums(sums, rows, requests).write.parquet(os.path.join(path, "answers"))
+    return read_sums(spark, path).drop("ym")
+
+
 def answers_when_asked(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every logged request was told when it came in, beside today's answer."""
     readings = _readings(spark, data_dir).select(KEY, "ts", "analog_in1", "ym", "ingested_at")
@@ -491,3 +507,10 @@ HOURLY_LEVELS_SQL = f"""WITH t AS (
 SELECT t.device_id, t.day, CAST(t.hour AS INTEGER) AS hour, coalesce(l.level, 0.0) AS fuel_level,
        CASE WHEN l.level IS NULL THEN 'No Valid Data Available' END AS message
 FROM t {_TARGET_LEVELS_SQL}"""
+
+LEVEL_ROLLUP_SQL = f"""WITH r AS (
+  SELECT load_id, device_id, ts, {LITRES_SQL} AS litres, time_bucket(INTERVAL 15 MINUTE, ts) AS slice_start FROM fuel_readings)
+SELECT load_id, device_id, slice_start, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts,
+       sum(exp(-(900 - epoch(ts - slice_start)) / 3600.0)) AS weight,
+       sum(litres * exp(-(900 - epoch(ts - slice_start)) / 3600.0)) AS weighted_litres
+FROM r GROUP BY ALL"""

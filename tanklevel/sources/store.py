@@ -17,6 +17,10 @@ version, which takes effect in the moment its list of months is complete; until
 also after a stop, readers see the version before.  Loads written later lie beside the
 compacted months and take the place of their rows there.  Don't compact while loads are
 being written.
+
+:func:`write_sums` keeps sums per load, sensor and quarter hour beside the store, from which
+levels can be looked up without reading whole days.  A load's sums are made from its own
+rows alone.
 """
 
 from __future__ import annotations
@@ -29,11 +33,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tanklevel.functions.timecols import epoch_micros, month_key
+from tanklevel.operators.slice_sums import slice_sums
 from tanklevel.sources.tables import SCHEMAS
 from tanklevel.streaming.files import children, exists
 
 STORE_SCHEMA = SCHEMAS["fuel_readings"]
 RECORD_SCHEMA = "load_id STRING, ym INT, written BIGINT"
+SUMS_SCHEMA = (
+    "load_id STRING, device_id STRING, slice_start TIMESTAMP_NTZ, readings BIGINT, first_ts TIMESTAMP_NTZ, "
+    "last_ts TIMESTAMP_NTZ, weight DOUBLE, weighted_litres DOUBLE"
+)
 #: Rows that a compacted file holds, about.
 FILE_ROWS = 5_000_000
 #: A month is cut into files between slots of so many seconds.
@@ -92,6 +101,28 @@ def write_readings(readings: DataFrame, path: str, load_id: str | None = None) -
     reached.coalesce(1).write.mode("append").parquet(record)
 
 
+def write_sums(readings: DataFrame, path: str) -> None:
+    """Keep the slice sums of whole loads beside the store at ``path``, replacing earlier sums of these loads.
+
+    Takes the rows given to :func:`write_readings`, with their ``load_id``.  The sums take
+    effect when all are written; after a stop, write them again.  Loads may come in any order.
+    """
+    written = time.time_ns()
+    sums = slice_sums(readings).withColumns({"ym": month_key("slice_start"), "written": F.lit(written)})
+    order = ["ym", "device_id", "slice_start"]
+    sums.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy("ym").parquet(f"{path}/_sums/slices")
+    loads = readings.select("load_id").distinct().withColumn("written", F.lit(written))
+    loads.coalesce(1).write.mode("append").parquet(f"{path}/_sums/writes")
+
+
+def read_sums(spark: SparkSession, path: str) -> DataFrame:
+    """Slice sums in force of every load, with their month ``ym``."""
+    sums = spark.read.schema(f"{SUMS_SCHEMA}, written BIGINT, ym INT").parquet(f"{path}/_sums/slices")
+    writes = spark.read.schema("load_id STRING, written BIGINT").parquet(f"{path}/_sums/writes")
+    last = writes.groupBy(F.col("load_id").alias("_load")).agg(F.max("written").alias("_last"))
+    return sums.join(last, F.col("load_id").eqNullSafe(F.col("_load")) & (F.col("written") == F.col("_last")), "left_semi").drop("written")
+
+
 def _current_loads(spark: SparkSession, loads: str, record: str) -> DataFrame:
     """Rows of loads, without the folders that only an earlier write of a load reached."""
     rows = spark.read.schema(STORE_SCHEMA).parquet(loads)

@@ -39,6 +39,7 @@ CASES = {
     "single_tank_level_at": (sr.single_tank_level_at, sr.SINGLE_TANK_LEVEL_AT_SQL),
     "fleet_level_at": (sr.fleet_level_at, sr.FLEET_LEVEL_AT_SQL),
     "levels_at_targets": (sr.levels_at_targets, sr.LEVELS_AT_TARGETS_SQL),
+    "level_rollup": (sr.level_rollup, sr.LEVEL_ROLLUP_SQL),
     "answers_when_asked": (sr.answers_when_asked, sr.ANSWERS_WHEN_ASKED_SQL),
     "unanswered_requests": (sr.unanswered_requests, sr.UNANSWERED_REQUESTS_SQL),
     "hourly_levels": (sr.hourly_levels, sr.HOURLY_LEVELS_SQL),
