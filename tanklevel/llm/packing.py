@@ -7,12 +7,13 @@ groups of alike sequences at a time.  The result is a short list of placements,
 pieces of this length with these ranks go to those sequences at this offset", by which
 every piece finds its place from its length and rank.
 
-Documents can also be packed in an order of training that keeps every source at its target
-share.  Stretches of that order are then packed one by one, so that a sequence only holds
+Documents can also be packed in an order of training, the one in which they lie in their
+files.  Stretches of that order are then packed one by one, so that a sequence only holds
 documents that stand close together in it.
 
 A null text counts as empty, and an empty one still has its end id.  Repeated rows are
-documents of their own.  An empty table gives an empty result.
+documents of their own.  An empty table gives an empty result.  A long text becomes many
+pieces, of which a task holds a number or two each.
 """
 
 from __future__ import annotations
@@ -21,33 +22,29 @@ import heapq
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tanklevel.llm.running import running_total
 from tanklevel.llm.shipping import ship_package
-from tanklevel.llm.source_mixing import BLOCK_CHARS, mix_sources
 from tanklevel.llm.tokenizing import word_tokenizer
 from tanklevel.settings import work_dir
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Blocks of the training order that are packed together, at least; longer stretches leave less padding.
-STRETCH_BLOCKS = 64
-STEP_SLOTS = 16
-#: Documents that one task packs together, about.
-STRETCH_DOCS = 5_000
+#: Neighbours in the order of training that are packed together; longer stretches leave less padding.
+STRETCH_DOCS = 1_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Pieces of at most ``capacity`` ids: id, start, length, ids_crc32, doc_tokens.
+                 capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID, keep: Sequence[str] = ()) -> DataFrame:
+    """Pieces of at most ``capacity`` ids: id, start, length, ids_crc32, doc_tokens and the columns ``keep``.
 
     ``tokenizer_path`` is read where the job is started and travels with the tasks.
     """
@@ -59,17 +56,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         tokenizer = word_tokenizer(definition.value)
         for batch in batches:
             rows = []
-            for key, ids in zip(batch["_id"], tokenizer.encode_all(batch["_text"]), strict=True):
+            kept = [batch[c] for c in ["_id", *keep]]
+            for ids, own in zip(tokenizer.encode_all(batch["_text"]), zip(*kept), strict=True):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     piece = ids[4 * start : 4 * (start + capacity)]
-                    rows.append((key, start, len(piece) // 4, zlib.crc32(piece), total))
-            yield pd.DataFrame(rows, columns=[id_col, "start", "length", "ids_crc32", "doc_tokens"])
+                    rows.append((own[0], start, len(piece) // 4, zlib.crc32(piece), total, *own[1:]))
+            yield pd.DataFrame(rows, columns=[id_col, "start", "length", "ids_crc32", "doc_tokens", *keep])
 
-    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"), *keep)
     id_type = texts.schema["_id"].dataType.simpleString()
-    return texts.mapInPandas(cut, f"`{id_col}` {id_type}, start long, length long, ids_crc32 long, doc_tokens long")
+    others = "".join(f", `{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
+    return texts.mapInPandas(cut, f"`{id_col}` {id_type}, start long, length long, ids_crc32 long, doc_tokens long{others}")
 
 
 def place_lengths(counts: Mapping[int, int], capacity: int) -> np.ndarray:
@@ -146,37 +145,24 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     return pack(token_pieces(docs, tokenizer_path or _default_tokenizer(), id_col, text_col, capacity), capacity)
 
 
-def _stretches(order: DataFrame) -> DataFrame:
-    """``order`` (_own, _at) with ``_stretch``, which rises with the slots; crowded ones are split at random."""
-    spark = order.sparkSession
-    order = order.withColumn("_step", F.floor(F.col("_at.slot") / STEP_SLOTS))
-    steps = order.groupBy("_step").agg(F.size(F.collect_set("_at.slot")).alias("blocks"), F.count("*").alias("docs")).toPandas().sort_values("_step")
-    stretch = (steps["blocks"].cumsum() - steps["blocks"]) // STRETCH_BLOCKS
-    parts = steps["docs"].groupby(stretch).sum() // STRETCH_DOCS + 1
-    first = parts.cumsum() - parts
-    rows = list(zip(steps["_step"].tolist(), stretch.map(first).tolist(), stretch.map(parts).tolist()))
-    table = F.broadcast(spark.createDataFrame(rows, "_step long, _first long, _parts long"))
-    return order.join(table, "_step").select("_own", "_at", (F.col("_first") + F.pmod(F.xxhash64("_own"), "_parts")).alias("_stretch"))
+def pack_in_training_order(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+                           capacity: int = SEQUENCE_TOKENS, stretch_docs: int = STRETCH_DOCS) -> DataFrame:
+    """Like :func:`pack_documents`, with sequences numbered in the order in which the documents are stored.
 
-
-def pack_in_training_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, tokenizer_path: str | None = None,
-                           id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                           capacity: int = SEQUENCE_TOKENS, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Like :func:`pack_documents`, with sequences numbered so that every source keeps its target share.
-
-    ``weights`` are those of :func:`~tanklevel.llm.source_mixing.mix_sources`.  Rows that
-    share an id must be copies; each is packed.
+    ``docs`` must be read from Parquet files, written in the order of training (see
+    :func:`~tanklevel.llm.source_mixing.in_training_order`): file by file, row by row.
+    A stretch never reaches over the end of a file.
     """
-    spark = docs.sparkSession
-    work_dir(spark)
-    order = mix_sources(docs, weights, id_col, source_col, text_col, block_chars)
-    order = order.groupBy(F.col(id_col).alias("_own")).agg(F.min(F.struct("slot", "place")).alias("_at")).checkpoint()
-    pieces = token_pieces(docs, tokenizer_path or _default_tokenizer(), id_col, text_col, capacity)
-    placed = pieces.join(_stretches(order), F.col(id_col).eqNullSafe(F.col("_own")))
-    placed = placed.select(*pieces.columns, F.col("_at.slot").alias("_slot"), F.col("_at.place").alias("_place"), "_stretch")
+    work_dir(docs.sparkSession)
+    at = F.col("_metadata.row_index")
+    placed = docs.select(
+        F.col(id_col), F.col(text_col), F.col("_metadata.file_name").alias("_file"),
+        F.floor(at / stretch_docs).alias("_stretch"), at.alias("_at"),
+    )
+    pieces = token_pieces(placed, tokenizer_path or _default_tokenizer(), id_col, text_col, capacity, keep=["_file", "_stretch", "_at"])
 
     def pack_stretch(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["_slot", "_place", id_col, "start"]).drop(columns=["_slot", "_place"])
+        rows = rows.sort_values(["_at", "start"]).drop(columns="_at")
         length = rows["length"].to_numpy()
         rank = rows.groupby("length").cumcount().to_numpy()
         sequence, offset = find_places(place_lengths(Counter(length.tolist()), capacity), length, rank)
@@ -184,9 +170,22 @@ def pack_in_training_order(docs: DataFrame, weights: Mapping[str | None, float]
         number = np.argsort(np.argsort(middle, kind="stable"))
         return rows.assign(sequence_id=number[sequence], offset=offset)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    packed = placed.groupBy("_stretch").applyInPandas(pack_stretch, f"{fields}, _stretch long, sequence_id long, offset long").checkpoint()
-    sizes = packed.groupBy("_stretch").agg((F.max("sequence_id") + 1).alias("n")).toPandas().sort_values("_stretch")
-    rows = list(zip(sizes["_stretch"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist()))
-    starts = F.broadcast(spark.createDataFrame(rows, "_stretch long, _start long"))
-    return packed.join(starts, "_stretch").select(*pieces.columns, (F.col("sequence_id") + F.col("_start")).alias("sequence_id"), "offset")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.drop("_at").schema.fields)
+    packed = pieces.groupBy("_file", "_stretch").applyInPandas(pack_stretch, f"{fields}, sequence_id long, offset long").checkpoint()
+    starts = _first_sequences(packed.groupBy("_file", "_stretch").agg((F.max("sequence_id") + 1).alias("n")))
+    own = [c for c in pieces.columns if c not in ("_file", "_stretch", "_at")]
+    return packed.join(starts, ["_file", "_stretch"]).select(*own, (F.col("sequence_id") + F.col("_first")).alias("sequence_id"), "offset")
+
+
+def _first_sequences(sizes: DataFrame) -> DataFrame:
+    """Number of the first sequence of every stretch, from their sizes ``n``.
+
+    One task adds up the files, a row each; files are numbered by name, ``part-100000`` after ``part-99999``.
+    """
+    until_here = (Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("_file").orderBy("_stretch").rowsBetween(*until_here)
+    in_all = Window.partitionBy(F.lit(0)).orderBy(F.length("_file"), "_file").rowsBetween(*until_here)
+    files = sizes.groupBy("_file").agg(F.sum("n").alias("n"))
+    files = files.select("_file", F.coalesce(F.sum("n").over(in_all), F.lit(0)).alias("_before"))
+    inside = sizes.select("_file", "_stretch", F.coalesce(F.sum("n").over(in_file), F.lit(0)).alias("_inside"))
+    return inside.join(files, "_file").select("_file", "_stretch", (F.col("_before") + F.col("_inside")).alias("_first"))
