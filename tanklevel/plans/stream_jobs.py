@@ -16,7 +16,7 @@ from tanklevel.operators.lookup import levels_at_targets
 from tanklevel.operators.messages import valid_readings
 from tanklevel.plans.topic_reports import DECODED_MESSAGES_SQL
 from tanklevel.settings import run_dir, tune_session
-from tanklevel.sources.store import STORE_SCHEMA, read_readings
+from tanklevel.sources.store import read_readings
 from tanklevel.sources.tables import SCHEMAS, read_table, stream_path
 from tanklevel.sources.topic import Topic, subscribe, table_topic
 from tanklevel.streaming import blocks, live, requests as serving
@@ -45,7 +45,7 @@ def continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     that no batch of this input fails."""
     tune_session(spark)
     store = ingest_topic(spark, table_topic(data_dir), run_dir(spark, "continuous_ingest"), max_broken=None)
-    return spark.read.schema(STORE_SCHEMA).parquet(store).select(KEY, "ts", "analog_in1", "ym")
+    return read_readings(spark, store).select(KEY, "ts", "analog_in1", "ym")
 
 
 def block_budget_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``readStream`` (topic) -> ``foreachBatch``: decode every message, apply the
 broken-message budget, write valid readings to the store under the batch's
-own ``load_id`` and broken ones to a quarantine table.  The store write uses
-dynamic partition overwrite on ``(ym, load_id)``, so a batch replayed after a
+own ``load_id`` and broken ones to a quarantine table.  Writing a load again
+takes the place of the earlier write, so a batch replayed after a
 failure replaces its own files: with the checkpoint this gives exactly-once
 storage.  No watermark, no de-duplication and no smoothing: late messages are
 stored like any other and levels are derived at read time.
