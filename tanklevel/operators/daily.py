@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tanklevel.functions.calibration import SEGMENT_NAMES, calibrate, round_half_even, segment
 from tanklevel.functions.timecols import add_micros, day_of, midnight, month_key
 from tanklevel.operators.lookup import answer_columns
-from tanklevel.operators.series import DAY, ORDER, Running, running_aggregate, with_series_columns
+from tanklevel.operators.series import DAY, ORDER, SLICE, Running, running_aggregate, with_series_columns
 from tanklevel.operators.smoothing import day_sums, end_of_day_level, smoothed_levels, with_decay_terms
 from tanklevel.settings import DECAY_SECONDS
 
@@ -143,12 +143,22 @@ def reading_gaps(readings: DataFrame, max_gap_seconds: float = 3600.0) -> DataFr
 
 
 def sampling_intervals(readings: DataFrame) -> DataFrame:
-    """Per sensor-day with two or more distinct times: readings, intervals, median and max."""
-    per_time = readings.groupBy(KEY, "ts").agg(F.count(F.lit(1)).alias("_n"))
-    prev = _previous_time(per_time)
-    interval = (F.col(ORDER) - F.col("_prev")) / F.lit(1e6)
-    out = prev.groupBy(KEY, F.col(DAY).alias("day")).agg(
-        F.sum("_n").cast("bigint").alias("readings"),
+    """Per sensor-day with two or more distinct times: readings, intervals, median and max.
+
+    Rows are dealt out once, by slice, and sorted there, which spills where memory is short;
+    a table of all distinct times would have to lie in memory.  An interval lies between
+    neighbours in a slice, or between the last time of a slice and the first of the next.
+    """
+    slices = [KEY, DAY, SLICE]
+    timed = with_series_columns(readings.select(KEY, "ts"), (KEY,), "ts").select(*slices, ORDER)
+    before = F.lag(ORDER).over(Window.partitionBy(*slices).orderBy(ORDER))
+    inside = timed.select(KEY, DAY, (F.col(ORDER) - before).alias("_gap")).where("_gap > 0").withColumn("_n", F.lit(0).cast("bigint"))
+    ends = timed.groupBy(*slices).agg(F.count("*").alias("_n"), F.min(ORDER).alias("_first"), F.max(ORDER).alias("_last"))
+    last = F.lag("_last").over(Window.partitionBy(KEY, DAY).orderBy(SLICE))
+    between = ends.select(KEY, DAY, (F.col("_first") - last).alias("_gap"), "_n")
+    interval = F.col("_gap") / F.lit(1e6)
+    out = inside.unionByName(between).groupBy(KEY, F.col(DAY).alias("day")).agg(
+        F.sum("_n").alias("readings"),
         F.count(interval).alias("intervals"),
         F.percentile(interval, 0.5).alias("median_seconds"),
         F.max(interval).alias("max_seconds"),
