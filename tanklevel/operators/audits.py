@@ -77,7 +77,10 @@ def clock_fault_readings(readings: DataFrame, stale_days: int = 60, zone: str =
 
 def without_clock_faults(readings: DataFrame, stale_days: int = 60, zone: str = SENSOR_ZONE) -> DataFrame:
     """The readings that :func:`clock_fault_readings` doesn't report."""
-    return _with_fault(readings, stale_days, zone).where(F.col("fault").isNull()).drop("fault")
+    ahead_by = instant_micros(wall_to_instant("ts", zone)) - instant_micros("ingested_at")
+    stale = F.lit(stale_days * 86_400 * 1_000_000)
+    # From -stale to 0, written with one mention of the costly difference.
+    return readings.where(F.coalesce(F.abs(ahead_by * 2 + stale) <= stale, F.lit(True)))
 
 
 def late_row_impact(readings: DataFrame, tau: float = DECAY_SECONDS, zone: str = SENSOR_ZONE) -> DataFrame:
