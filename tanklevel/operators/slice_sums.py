@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tanklevel.functions.calibration import calibrate
-from tanklevel.functions.timecols import add_micros, micros_of_day
+from tanklevel.functions.timecols import add_micros, day_of, micros_of_day, midnight
 from tanklevel.operators.series import DAY, ORDER, SERIES, SLICE, with_series_columns
 from tanklevel.settings import DECAY_SECONDS, SLICE_SECONDS
 
@@ -25,20 +25,23 @@ def slice_sums(readings: DataFrame, keys: Sequence[str] = ("load_id", "device_id
     A reading weighs ``exp(-a/tau)``, ``a`` being the seconds from it to the end of its
     slice.  Readings without a count are counted but weigh nothing.
     """
-    inside = micros_of_day("ts") % F.lit(slice_seconds * 1_000_000)
-    framed = readings.select(*keys, "ts", calibrate("analog_in1").alias("_litres"), inside.alias("_inside"))
+    length = F.lit(slice_seconds * 1_000_000)
+    timed = readings.select(*keys, "ts", day_of("ts").alias("_day"), calibrate("analog_in1").alias("_litres"), micros_of_day("ts").alias("_at"))
+    framed = timed.select("*", (F.col("_at") % length).alias("_inside"))
     weight = F.exp((F.col("_inside") / F.lit(1e6) - F.lit(float(slice_seconds))) / F.lit(float(tau)))
     weighed = framed.select(
-        *keys, "ts", add_micros("ts", -F.col("_inside")).alias("slice_start"), "_litres",
+        *keys, "ts", "_day", (F.col("_at") - F.col("_inside")).alias("_start"), "_litres",
         F.when(F.col("_litres").isNotNull(), weight).otherwise(F.lit(0.0)).alias("_w"),
     )
-    return weighed.groupBy(*keys, "slice_start").agg(
+    sums = weighed.groupBy(*keys, "_day", "_start").agg(
         F.count("*").alias("readings"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.sum("_w").alias("weight"),
         F.coalesce(F.sum(F.col("_litres") * F.col("_w")), F.lit(0.0)).alias("weighted_litres"),
     )
+    start = add_micros(midnight("_day"), F.col("_start")).alias("slice_start")
+    return sums.select(*keys, start, "readings", "first_ts", "last_ts", "weight", "weighted_litres")
 
 
 def answering_slices(sums: DataFrame, targets: DataFrame, keys: Sequence[str], target_col: str, tau: float = DECAY_SECONDS,
