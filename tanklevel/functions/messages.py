@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tanklevel.functions.timecols import format_millis, make_wall_time
+from tanklevel.functions.timecols import format_millis
 from tanklevel.settings import COUNT_HEADER, TIME_HEADER
 
 # Time text accepted in a message: date, time and an optional fraction of 1 to 9 digits.
@@ -45,17 +45,9 @@ def parse_message_time(text: Column) -> Column:
     """A message time string as a wall-clock ``TIMESTAMP_NTZ`` cut to milliseconds;
     null unless it has the exact layout and names a real time.
 
-    The layout is fixed-width up to the fraction, so after one pattern check the
-    fields are plain substrings.  ``text`` should be a column reference, since
-    it is read several times.
+    After the pattern check, the text up to the milliseconds is cast as it stands.
     """
-    def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
-
-    millis = F.rpad(F.substring(text, 21, 3), 3, "0").cast("int")
-    parsed = make_wall_time(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2),
-                            millis.cast("bigint") * 1000)
-    return F.when(text.rlike(MESSAGE_TIME_PATTERN), parsed)
+    return F.when(text.rlike(MESSAGE_TIME_PATTERN), F.substring(text, 1, 23).try_cast("timestamp_ntz"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -66,36 +58,31 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     one JSON object), ``missing_field`` (a field absent or JSON null),
     ``bad_timestamp``, ``bad_count``; null for a valid message.
 
-    The value is parsed once into a variant column, and the fields are taken
-    from it in later projections, so no message is parsed twice.
+    The value is parsed once into a variant column, and each field is taken from it once
+    in a later projection.  Types are looked at only where the fields leave them open: a
+    time must match its pattern, which no other JSON value does as text, and a message
+    with both fields holds an object.
     """
     cols = messages.columns
     text = F.when(F.is_valid_utf8("value"), F.col("value").cast("string"))
     listed = messages.select("*", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))).alias("_list"))
     alone = (F.try_variant_get("_list", "$[1]", "string") == END_MARK) & F.try_variant_get("_list", "$[2]", "variant").isNull()
-    parsed = listed.select(*cols, F.when(alone, F.try_variant_get("_list", "$[0]", "variant")).alias("_v"))
-    fields = parsed.select(
-        *cols, "_v",
-        F.try_variant_get("_v", "$." + TIME_HEADER, "variant").alias("_tv"),
-        F.try_variant_get("_v", "$." + COUNT_HEADER, "variant").alias("_cv"),
-    )
-    typed = fields.select(
-        *cols, "_v", "_tv", "_cv",
-        F.schema_of_variant("_v").alias("_top"),
-        F.schema_of_variant("_tv").alias("_tt"),
-        F.schema_of_variant("_cv").alias("_ct"),
+    fields = listed.select(
+        *cols, "_list", alone.alias("_alone"),
+        F.try_variant_get("_list", f"$[0].{TIME_HEADER}", "string").alias("_time_text"),
+        F.try_variant_get("_list", f"$[0].{COUNT_HEADER}", "variant").alias("_cv"),
     )
-    texts = typed.select(
-        *cols, "_v", "_tv", "_cv", "_top", "_tt", "_ct",
-        F.when(F.col("_tt") == "STRING", F.try_variant_get("_tv", "$", "string")).alias("_time_text"),
+    typed = fields.select("*", F.schema_of_variant("_cv").alias("_ct"))
+    values = typed.select(
+        *cols, "_list", "_alone", "_time_text", "_ct", parse_message_time(F.col("_time_text")).alias("_ts"),
         F.when(F.col("_ct") == "BIGINT", F.try_variant_get("_cv", "$", "bigint")).alias("_count"),
     )
-    values = texts.select("*", parse_message_time(F.col("_time_text")).alias("_ts")).drop("_time_text")
     count_ok = F.col("_count").between(0, MAX_COUNT)
+    is_object = F.schema_of_variant(F.try_variant_get("_list", "$[0]", "variant")).startswith("OBJECT<")
     reason = (
-        F.when(F.col("_v").isNull() | ~F.col("_top").startswith("OBJECT<"), F.lit("malformed"))
-        .when(F.col("_tv").isNull() | F.col("_cv").isNull() | (F.col("_tt") == "VOID") | (F.col("_ct") == "VOID"),
-              F.lit("missing_field"))
+        F.when(~F.coalesce("_alone", F.lit(False)), F.lit("malformed"))
+        .when(F.col("_time_text").isNull() | F.col("_ct").isNull() | (F.col("_ct") == "VOID"),
+              F.when(is_object, F.lit("missing_field")).otherwise(F.lit("malformed")))
         .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
         .when(count_ok.isNull() | ~count_ok, F.lit("bad_count"))
     )
